@@ -82,7 +82,7 @@ def quarter_label(date: Column | str) -> Column:
 
 def iso_date(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` text to a date; text that is not a date gives NULL."""
-    return F.try_to_date(_col(text), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(_col(text), "yyyy-MM-dd")
 
 
 def truncate_to_long(c: Column | str) -> Column:
