@@ -126,8 +126,9 @@ def assembled_features(scoring_rows: DataFrame, index: DataFrame) -> DataFrame:
 def _pipeline(params: GbtParams) -> Pipeline:
     indexer = StringIndexer(inputCol=ENTITY, outputCol="company_idx", handleInvalid="keep",
                             stringOrderType="frequencyDesc")
-    encoder = OneHotEncoder(inputCol="company_idx", outputCol="company_vec", dropLast=False,
-                            handleInvalid="keep")
+    # The indexer already gives unseen companies their own index n, so the
+    # encoder's n + 1 categories include that shared slot.
+    encoder = OneHotEncoder(inputCol="company_idx", outputCol="company_vec", dropLast=False)
     assembler = VectorAssembler(inputCols=[*FEATURE_COLUMNS, "company_vec"], outputCol="features",
                                 handleInvalid="skip")
     gbt = GBTRegressor(
