@@ -95,20 +95,33 @@ QUARTERLY_OBSERVATIONS_SQL = OBSERVATIONS_SQL + " WHERE i.period = 'Quarter'"
 
 
 def latest_version(df: DataFrame, keys: list[str], version: str = "loaded_at") -> DataFrame:
-    """Keep the row with the greatest ``version`` per key (any one on ties).
+    """Keep the row with the greatest ``version`` per key.
 
-    A ``max_by`` aggregation: partial aggregation on the map side keeps a
-    key that is repeated millions of times from landing in one task.
+    Rows sharing the greatest version are ordered by their own values (NULL
+    lowest, NaN highest), so every run keeps the same one.  A ``max_by``
+    aggregation: partial aggregation on the map side keeps a key that is
+    repeated millions of times from landing in one task.
     """
     others = [c for c in df.columns if c not in keys]
     packed = F.struct(*[F.col(c) for c in others])
+    order = F.struct(F.col(version), *[F.col(c) for c in others if c != version])
     return (
         df.groupBy(*keys)
-        .agg(F.max_by(packed, F.col(version)).alias("__row"))
+        .agg(F.max_by(packed, order).alias("__row"))
         .select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others])
     )
 
 
+def latest_order_sql(columns: list[str], version: str = "loaded_at") -> str:
+    """ORDER BY text that puts first the row :func:`latest_version` keeps."""
+    return ", ".join([f"{version} DESC", *[f"{c} DESC NULLS LAST" for c in columns]])
+
+
+EPS_LATEST_ORDER_SQL = latest_order_sql(["reported", "estimate"])
+INCOME_LATEST_ORDER_SQL = latest_order_sql(
+    ["period", "sales", "net_income", "average_shares", "income_from_continuing_operations"])
+
+
 def current_observations(eps: DataFrame, income: DataFrame) -> DataFrame:
     """Latest EPS version joined to the latest quarterly statement: one row per key."""
     e = latest_version(eps.where(F.col("act_symbol").isNotNull() & F.col("date").isNotNull()),
@@ -123,15 +136,15 @@ def current_observations(eps: DataFrame, income: DataFrame) -> DataFrame:
 CURRENT_OBSERVATIONS_SQL = """
 WITH e AS (
   SELECT * FROM eps_history WHERE act_symbol IS NOT NULL AND date IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY act_symbol, date ORDER BY loaded_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY act_symbol, date ORDER BY {eps_latest}) = 1
 ), i AS (
   SELECT * FROM income_statement WHERE period = 'Quarter' AND act_symbol IS NOT NULL AND date IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY act_symbol, date ORDER BY loaded_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY act_symbol, date ORDER BY {income_latest}) = 1
 )
 SELECT e.act_symbol AS company_symbol, e.date, e.reported AS reported_eps, e.estimate AS estimated_eps,
        i.net_income, i.sales, i.average_shares, i.income_from_continuing_operations
 FROM e JOIN i ON e.act_symbol = i.act_symbol AND e.date = i.date
-"""
+""".format(eps_latest=EPS_LATEST_ORDER_SQL, income_latest=INCOME_LATEST_ORDER_SQL)
 
 
 def _lagged_observations(obs: DataFrame, rows_per_segment: int | None) -> DataFrame:

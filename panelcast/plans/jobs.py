@@ -396,34 +396,35 @@ SELECT company_symbol, count(*) AS panel_rows, CAST(sum(gap) AS BIGINT) AS gap_r
 FROM r GROUP BY 1
 """
 
-EPS_FEED_MERGE_SQL = """
+EPS_FEED_MERGE_SQL = f"""
 SELECT act_symbol AS company_symbol, date, reported AS reported_eps, estimate AS estimated_eps, loaded_at
 FROM eps_history WHERE act_symbol IS NOT NULL AND date IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY act_symbol, date ORDER BY loaded_at DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY act_symbol, date ORDER BY {earnings.EPS_LATEST_ORDER_SQL}) = 1
 """
 
-INCOME_FEED_MERGE_SQL = """
+INCOME_FEED_MERGE_SQL = f"""
 SELECT act_symbol AS company_symbol, date, period, sales, net_income, average_shares,
        income_from_continuing_operations, loaded_at
 FROM income_statement WHERE act_symbol IS NOT NULL AND date IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY act_symbol, date, period ORDER BY loaded_at DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY act_symbol, date, period ORDER BY
+  {earnings.latest_order_sql(["sales", "net_income", "average_shares", "income_from_continuing_operations"])}) = 1
 """
 
 FEED_AS_OF_SQL = f"""
 SELECT act_symbol AS company_symbol, date, reported AS reported_eps, estimate AS estimated_eps, loaded_at
 FROM eps_history WHERE act_symbol IS NOT NULL AND date IS NOT NULL
   AND loaded_at <= TIMESTAMPTZ '{DEFAULT_AS_OF}+00'
-QUALIFY row_number() OVER (PARTITION BY act_symbol, date ORDER BY loaded_at DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY act_symbol, date ORDER BY {earnings.EPS_LATEST_ORDER_SQL}) = 1
 """
 
-RESULTS_FEED_RECONCILE_SQL = """
+RESULTS_FEED_RECONCILE_SQL = f"""
 WITH r AS (
   SELECT company_symbol, date, CAST(reported_eps AS DOUBLE) AS result_reported FROM eps_analysis
   QUALIFY row_number() OVER (PARTITION BY company_symbol, date ORDER BY id DESC) = 1
 ), f AS (
   SELECT act_symbol, date, reported, loaded_at FROM eps_history
   WHERE act_symbol IS NOT NULL AND date IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY act_symbol, date ORDER BY loaded_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY act_symbol, date ORDER BY {earnings.latest_order_sql(["reported"])}) = 1
 ), j AS (
   SELECT r.company_symbol, r.date, r.result_reported,
          CASE WHEN isnan(f.reported) THEN f.reported
