@@ -30,6 +30,7 @@ from panelcast.operators.panel import (
     entity_scan,
     place_on_skeleton,
 )
+from panelcast.sources.tables import stage
 
 ENTITY = "company_symbol"
 DATE = "date"
@@ -70,16 +71,22 @@ def income_rows(income: DataFrame, quarterly_only: bool = False) -> DataFrame:
     return rows.select(F.col("act_symbol").alias(ENTITY), DATE, *INCOME_MEASURES)
 
 
-def observations(eps: DataFrame, income: DataFrame, quarterly_only: bool = False) -> DataFrame:
+def observations(eps: DataFrame, income: DataFrame, quarterly_only: bool = False,
+                 entities: DataFrame | None = None) -> DataFrame:
     """Inner join of the two feeds on exact symbol and period date.
 
     NULL keys never match; repeated keys multiply.  ``period`` and
     ``loaded_at`` are dropped.  With ``quarterly_only`` annual statements
     (which share the fourth quarter's date) take no part, so they cannot fan
-    rows out.
+    rows out.  ``entities`` (one column of symbols) restricts both feeds
+    before the join, for work that concerns only some companies.
     """
     e = eps_rows(eps).where(F.col(ENTITY).isNotNull() & F.col(DATE).isNotNull())
     i = income_rows(income, quarterly_only).where(F.col(ENTITY).isNotNull() & F.col(DATE).isNotNull())
+    if entities is not None:
+        keys = entities.select(F.col(entities.columns[0]).alias(ENTITY)).distinct()
+        e = e.join(keys, ENTITY, "left_semi")
+        i = i.join(keys, ENTITY, "left_semi")
     return e.join(i, [ENTITY, DATE], "inner").select(*OBSERVATION_COLUMNS)
 
 
@@ -241,24 +248,74 @@ SELECT company_symbol, date, reported_eps, reason FROM d WHERE reason IS NOT NUL
 """
 
 
-def filled_panel(obs: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+def _placed_rows(obs: DataFrame, stage_input: bool) -> DataFrame:
+    """Observations plus one all-NULL row per skeleton date without an observation.
+
+    The observations feed three branches (skeleton, keys, rows); staging them
+    once keeps the feed join from running three times.
+    """
+    rows = obs.select(*OBSERVATION_COLUMNS)
+    if stage_input:
+        rows = stage(rows, "observations")
+    return place_on_skeleton(calendar_skeleton(rows, ENTITY, DATE), rows, ENTITY, DATE)
+
+
+def _fill_spec() -> dict[str, str]:
+    fill = {f"__f_{m}": m for m in MEASURES}
+    fill["reported_eps_filled"] = LABEL
+    return fill
+
+
+def filled_panel(obs: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT,
+                 stage_input: bool = True) -> DataFrame:
     """Observations placed on the calendar skeleton with the measures carried forward.
 
     Each measure becomes the last non-null value at or before the row (NaN and
     zero count as values).  ``reported_eps`` stays as observed and its filled
     copy goes to ``reported_eps_filled``.
     """
-    rows = obs.select(*OBSERVATION_COLUMNS)
-    placed = place_on_skeleton(calendar_skeleton(rows, ENTITY, DATE), rows, ENTITY, DATE)
-    fill = {f"__f_{m}": m for m in MEASURES}
-    fill["reported_eps_filled"] = LABEL
-    scanned = entity_scan(placed, ENTITY, DATE, tiebreak=TIEBREAK, fill=fill,
+    placed = _placed_rows(obs, stage_input)
+    scanned = entity_scan(placed, ENTITY, DATE, tiebreak=TIEBREAK, fill=_fill_spec(),
                           rows_per_segment=rows_per_segment)
     return scanned.select(
         ENTITY, DATE, LABEL, *[F.col(f"__f_{m}").alias(m) for m in MEASURES], "reported_eps_filled",
     )
 
 
+def panel_features(obs: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT,
+                   stage_input: bool = True) -> DataFrame:
+    """Filled panel and its scoring features from observations, in one ordered scan.
+
+    Equivalent to ``scoring_features(filled_panel(obs))`` but the fills and the
+    lags of the filled values share one scan (one shuffle and one sort).
+    """
+    placed = _placed_rows(obs, stage_input)
+    scanned = entity_scan(
+        placed, ENTITY, DATE, tiebreak=TIEBREAK, fill=_fill_spec(),
+        lag_filled={"__lag_eps": "reported_eps_filled", "__lag_ni": "__f_net_income"},
+        rows_per_segment=rows_per_segment,
+    )
+    panel = scanned.select(
+        ENTITY, DATE, LABEL, *[F.col(f"__f_{m}").alias(m) for m in MEASURES], "reported_eps_filled",
+        "__lag_eps", "__lag_ni",
+    )
+    return _scoring_columns(panel)
+
+
+def _scoring_columns(lagged: DataFrame) -> DataFrame:
+    lag_eps = F.coalesce(F.col("__lag_eps"), F.col("reported_eps_filled"))
+    lag_ni = F.coalesce(F.col("__lag_ni"), F.col("net_income"))
+    return lagged.select(
+        *PANEL_COLUMNS,
+        lag_eps.alias("lag_eps"),
+        lag_ni.alias("lag_netinc"),
+        ratio_or_zero("reported_eps_filled", lag_eps).alias("eps_growth"),
+        ratio_or_zero("net_income", lag_ni).alias("inc_growth"),
+        ratio_or_zero("reported_eps_filled", "estimated_eps").alias("eps_surprise"),
+        *_date_features(),
+    )
+
+
 CALENDAR_SKELETON_SQL_TEMPLATE = """
 WITH o AS ({obs}), s AS (
   SELECT company_symbol, min(date) AS lo, max(date) AS hi FROM o GROUP BY 1
@@ -295,28 +352,20 @@ WINDOW w AS (PARTITION BY company_symbol ORDER BY {order}
 
 
 def scoring_features(panel: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
-    """Model inputs for every filled-panel row; no row is dropped.
+    """Model inputs for every row of a (stored) filled panel; no row is dropped.
 
     ``lag_eps`` and ``lag_netinc`` are the previous row's filled values, or the
     row's own when there is no previous row or it is NULL.  NULL ratios
-    (including zero divisors) become 0.0; NaN stays NaN.
+    (including zero divisors) become 0.0; NaN stays NaN.  Use
+    :func:`panel_features` to build panel and features from observations in
+    one scan.
     """
     lagged = entity_scan(
         panel, ENTITY, DATE, tiebreak=SCORING_TIEBREAK,
         lag={"__lag_eps": "reported_eps_filled", "__lag_ni": "net_income"},
         rows_per_segment=rows_per_segment,
     )
-    lag_eps = F.coalesce(F.col("__lag_eps"), F.col("reported_eps_filled"))
-    lag_ni = F.coalesce(F.col("__lag_ni"), F.col("net_income"))
-    return lagged.select(
-        *PANEL_COLUMNS,
-        lag_eps.alias("lag_eps"),
-        lag_ni.alias("lag_netinc"),
-        ratio_or_zero("reported_eps_filled", lag_eps).alias("eps_growth"),
-        ratio_or_zero("net_income", lag_ni).alias("inc_growth"),
-        ratio_or_zero("reported_eps_filled", "estimated_eps").alias("eps_surprise"),
-        *_date_features(),
-    )
+    return _scoring_columns(lagged)
 
 
 SCORING_FEATURES_SQL = """
@@ -335,6 +384,41 @@ SELECT company_symbol, date, reported_eps, estimated_eps, net_income, sales, ave
 FROM l
 """.format(panel=FILLED_PANEL_SQL, order=SCORING_ORDER_SQL)
 
+# Panel and scoring features in one pass: the lags follow the fill order.
+PANEL_FEATURES_SQL = """
+WITH o AS ({obs}), sk AS ({skel}), p AS (
+  SELECT sk.company_symbol, sk.date, o.reported_eps, o.estimated_eps, o.net_income, o.sales,
+         o.average_shares, o.income_from_continuing_operations
+  FROM sk LEFT JOIN o ON sk.company_symbol = o.company_symbol AND sk.date = o.date
+), f AS (
+  SELECT company_symbol, date, reported_eps,
+    estimated_eps AS r1, net_income AS r2, sales AS r3, average_shares AS r4,
+    income_from_continuing_operations AS r5,
+    last(estimated_eps IGNORE NULLS) OVER w AS estimated_eps,
+    last(net_income IGNORE NULLS) OVER w AS net_income,
+    last(sales IGNORE NULLS) OVER w AS sales,
+    last(average_shares IGNORE NULLS) OVER w AS average_shares,
+    last(income_from_continuing_operations IGNORE NULLS) OVER w AS income_from_continuing_operations,
+    last(reported_eps IGNORE NULLS) OVER w AS reported_eps_filled
+  FROM p
+  WINDOW w AS (PARTITION BY company_symbol ORDER BY {order}
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), l AS (
+  SELECT *, coalesce(lag(reported_eps_filled) OVER w2, reported_eps_filled) AS lag_eps,
+         coalesce(lag(net_income) OVER w2, net_income) AS lag_netinc
+  FROM f WINDOW w2 AS (PARTITION BY company_symbol ORDER BY date, reported_eps ASC NULLS FIRST,
+      r1 ASC NULLS FIRST, r2 ASC NULLS FIRST, r3 ASC NULLS FIRST, r4 ASC NULLS FIRST, r5 ASC NULLS FIRST)
+)
+SELECT company_symbol, date, reported_eps, estimated_eps, net_income, sales, average_shares,
+       income_from_continuing_operations, reported_eps_filled, lag_eps, lag_netinc,
+       coalesce((reported_eps_filled - lag_eps) / NULLIF(lag_eps, 0), 0.0) + 0.0 AS eps_growth,
+       coalesce((CAST(net_income AS DOUBLE) - lag_netinc) / NULLIF(lag_netinc, 0), 0.0) + 0.0 AS inc_growth,
+       coalesce((reported_eps_filled - estimated_eps) / NULLIF(estimated_eps, 0), 0.0) + 0.0 AS eps_surprise,
+       CAST(epoch(CAST(date AS TIMESTAMP)) AS DOUBLE) AS date_ts,
+       CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter
+FROM l
+""".format(obs=OBSERVATIONS_SQL, skel=CALENDAR_SKELETON_SQL, order=OBS_ORDER_SQL)
+
 
 def usable_rows(features: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows whose feature scalars are all present (no NULL, no NaN): what the model can score."""

@@ -149,7 +149,11 @@ def fit_model(train_rows: DataFrame, params: GbtParams = GbtParams()) -> Pipelin
     The indexer counts every training row; the assembler then drops rows with
     a missing feature (which also removes rows without a label).
     """
-    cached = train_rows.select(*[c for c in train_rows.columns if c != "split"]).persist()
+    rows = train_rows.select(*[c for c in train_rows.columns if c != "split"])
+    # Every boosting level merges one histogram per input partition; more
+    # partitions than cores only adds merges.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cached = rows.coalesce(cores).persist()
     try:
         return _pipeline(params).fit(cached)
     finally:

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import build_date
+from panelcast.sources.tables import stage
 
 # Rows per time segment in entity scans.  Entities below this size are
 # scanned by one window task; larger ones are split by date.
@@ -70,6 +71,7 @@ def entity_scan(
     lag_filled: Mapping[str, str] | None = None,
     first_flag: str | None = None,
     rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT,
+    stage_input: bool = True,
 ) -> DataFrame:
     """Ordered per-entity scan: forward fills and lags in date order.
 
@@ -83,12 +85,17 @@ def entity_scan(
     ``first_flag`` names a boolean column that is true on each entity's first row.
 
     Rows are ordered by ``date`` then ``tiebreak`` (ascending, NULLs first).
-    ``rows_per_segment=None`` runs the plain single-window plan.
+    ``rows_per_segment=None`` runs the plain single-window plan.  The
+    segmented plan reads its input three times (row counts, segment summary,
+    the scan itself), so with ``stage_input`` the input is written once to the
+    shared checkpoint folder and all three read that copy.
     """
     fill = dict(fill or {})
     lag = dict(lag or {})
     lag_filled = dict(lag_filled or {})
     order = [date, *tiebreak]
+    if rows_per_segment is not None and stage_input:
+        df = stage(df, "scan")
     sdf = _segmented(df, entity, date, rows_per_segment)
 
     carry_fill = {out: None for out in fill}

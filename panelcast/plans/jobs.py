@@ -60,7 +60,7 @@ def _panel(spark, d):
 
 
 def _scoring(spark, d):
-    return earnings.scoring_features(_panel(spark, d))
+    return earnings.panel_features(_obs(spark, d))
 
 
 def _index(spark, d):
@@ -80,7 +80,11 @@ def _valid_scenarios(spark, d):
 
 
 def _scenario_features(spark, d):
-    return forecast.scenario_features(_panel(spark, d), _valid_scenarios(spark, d))
+    # A company's panel depends only on its own rows, so only the requested
+    # companies' feed rows are joined and filled.
+    valid = _valid_scenarios(spark, d)
+    obs = earnings.observations(_eps(spark, d), _income(spark, d), entities=valid.select("company_symbol"))
+    return forecast.scenario_features(earnings.filled_panel(obs), valid)
 
 
 def _forecasts(spark, d):

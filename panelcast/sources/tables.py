@@ -41,6 +41,20 @@ def workspace_root(spark: SparkSession) -> str:
     return root or spark.conf.get("spark.sql.warehouse.dir")
 
 
+def stage(df: DataFrame, label: str, root: str | None = None) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder and read it back.
+
+    Used where a plan would otherwise recompute the same expensive input in
+    several branches (a join feeding an aggregate, a join and a window): every
+    branch then scans the stored copy, and the lineage is cut there, so a lost
+    executor recomputes from the copy rather than from the raw feeds.
+    """
+    spark = df.sparkSession
+    path = os.path.join(root or workspace_root(spark), "panelcast", "stage", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class VersionedTable:
     """A Parquet table with atomic append, replace and merge commits."""
 
