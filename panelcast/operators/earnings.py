@@ -351,7 +351,8 @@ WINDOW w AS (PARTITION BY company_symbol ORDER BY {order}
 """.format(obs=OBSERVATIONS_SQL, skel=CALENDAR_SKELETON_SQL, order=OBS_ORDER_SQL)
 
 
-def scoring_features(panel: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+def scoring_features(panel: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT,
+                     stage_input: bool = True) -> DataFrame:
     """Model inputs for every row of a (stored) filled panel; no row is dropped.
 
     ``lag_eps`` and ``lag_netinc`` are the previous row's filled values, or the
@@ -363,7 +364,7 @@ def scoring_features(panel: DataFrame, rows_per_segment: int | None = DEFAULT_RO
     lagged = entity_scan(
         panel, ENTITY, DATE, tiebreak=SCORING_TIEBREAK,
         lag={"__lag_eps": "reported_eps_filled", "__lag_ni": "net_income"},
-        rows_per_segment=rows_per_segment,
+        rows_per_segment=rows_per_segment, stage_input=stage_input,
     )
     return _scoring_columns(lagged)
 

@@ -88,14 +88,20 @@ def entity_scan(
     ``rows_per_segment=None`` runs the plain single-window plan.  The
     segmented plan reads its input three times (row counts, segment summary,
     the scan itself), so with ``stage_input`` the input is written once to the
-    shared checkpoint folder and all three read that copy.
+    shared checkpoint folder and all three read that copy.  A staged input is
+    first checked for its largest entity; when every entity fits one segment
+    the plain plan is used, as it gives the same rows with fewer stages.
     """
     fill = dict(fill or {})
     lag = dict(lag or {})
     lag_filled = dict(lag_filled or {})
     order = [date, *tiebreak]
-    if rows_per_segment is not None and stage_input:
-        df = stage(df, "scan")
+    if rows_per_segment is not None:
+        if stage_input:
+            df = stage(df, "scan")
+        largest = df.groupBy(entity).count().agg(F.max("count")).first()[0]
+        if largest is None or largest <= rows_per_segment:
+            rows_per_segment = None
     sdf = _segmented(df, entity, date, rows_per_segment)
 
     carry_fill = {out: None for out in fill}

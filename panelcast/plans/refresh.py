@@ -129,7 +129,8 @@ def run_refresh(
     if not _exists_parquet(spark, batch_path):
         model = stores.load_model(model_path)
         panel = stores.read_panel(spark, panel_path)
-        scored = model_ops.historical_predictions(model, earnings.scoring_features(panel))
+        # The panel is already a stored table: no need to stage it again.
+        scored = model_ops.historical_predictions(model, earnings.scoring_features(panel, stage_input=False))
         scored.select(*RESULT_VALUE_COLUMNS).write.mode("overwrite").parquet(batch_path)
     done.append("batch")
     if stop_after == "batch":
