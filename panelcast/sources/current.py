@@ -91,7 +91,9 @@ class CurrentTable:
     """A stored current-version table that feed loads are merged into."""
 
     def __init__(self, spark: SparkSession, root: str, key: list[str], schema: T.StructType):
-        self.table = VersionedTable(spark, root, schema)
+        # Partitioned by the period's calendar year: a load rewrites only the
+        # years it touches (mostly recent ones, plus restated and late periods).
+        self.table = VersionedTable(spark, root, schema, partition_by=lambda: F.year("date"))
         self.key = key
         self.schema = schema
 
@@ -109,9 +111,11 @@ class CurrentTable:
     def merge(self, rows: DataFrame) -> int:
         """Upsert rows already in current-table shape; returns the new version."""
         cols = self.schema.fieldNames()
-        incoming = rows.select(*cols)
-        both = self.read().select(*cols).unionByName(incoming) if self.table.exists() else incoming
-        return self.table.replace(_latest(both, self.key, cols))
+
+        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+            return _latest(old.select(*cols).unionByName(new.select(*cols)), self.key, cols)
+
+        return self.table.rewrite_partitions(rows.select(*cols), combine)
 
 
 def latest_feed_version(eps: DataFrame) -> DataFrame:

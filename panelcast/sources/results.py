@@ -75,7 +75,9 @@ class ResultTable:
 
     @classmethod
     def at(cls, spark, root: str) -> ResultTable:
-        return cls(VersionedTable(spark, root, RESULTS))
+        # Partitioned by the period's calendar year, so an upsert rewrites
+        # only the years its batch covers.
+        return cls(VersionedTable(spark, root, RESULTS, partition_by=lambda: F.year("date")))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*RESULT_COLUMNS)
@@ -112,8 +114,10 @@ class ResultTable:
         batch's distinct keys, so repeated keys never skew it.
         """
         stamped = self._stamp(batch)
-        if not self.table.exists():
-            return self.table.replace(stamped)
-        keys = batch.select("company_symbol", "date").distinct()
-        kept = self.read().join(keys, ["company_symbol", "date"], "left_anti")
-        return self.table.replace(kept.unionByName(stamped))
+
+        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+            keys = new.select("company_symbol", "date").distinct()
+            kept = old.select(*RESULT_COLUMNS).join(keys, ["company_symbol", "date"], "left_anti")
+            return kept.select(*RESULT_COLUMNS).unionByName(new.select(*RESULT_COLUMNS))
+
+        return self.table.rewrite_partitions(stamped, combine)

@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,13 +56,33 @@ def stage(df: DataFrame, label: str, root: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+_PART = "__part"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _part_of(folder: str) -> str | None:
+    """Partition value of a listed folder ``data-<id>/__part=<value>``, None when unpartitioned."""
+    leaf = folder.rstrip("/").rsplit("/", 1)[-1]
+    return leaf.split("=", 1)[1] if leaf.startswith(_PART + "=") else None
+
+
 class VersionedTable:
-    """A Parquet table with atomic append, replace and merge commits."""
+    """A Parquet table with atomic append, replace and merge commits.
+
+    With ``partition_by`` (a function returning a Column, e.g. the calendar
+    year of a date) rows are written in one folder per partition value and a
+    version lists those folders.  :meth:`rewrite_partitions` then rewrites only
+    the partitions a batch touches; every other partition folder is listed
+    again unchanged, so a daily merge costs the size of the recent partitions,
+    not of the whole table.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None,
+                 partition_by: Callable[[], Column] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
 
     # -- versions -----------------------------------------------------------
     def _log_entries(self) -> DataFrame | None:
@@ -87,19 +108,22 @@ class VersionedTable:
         log_df = self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1)
         log_df.write.mode("errorifexists").json(os.path.join(self.root, _LOG, f"v{version:012d}"))
 
-    def _write_data(self, df: DataFrame, name: str | None = None) -> str:
+    def _write_data(self, df: DataFrame, name: str | None = None) -> list[str]:
+        """Write ``df`` to a fresh folder; returns the folders (one per partition) to list."""
         # Every write goes to a fresh folder; a folder left by an attempt that
         # died before its commit is simply never listed in any version.
         folder = f"data-{name + '-' if name else ''}{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(os.path.join(self.root, folder))
-        return folder
-
-    # -- reads ----------------------------------------------------------------
-    def exists(self) -> bool:
-        return self.current_version()[0] > 0
-
-    def read(self) -> DataFrame:
-        _, folders = self.current_version()
+        path = os.path.join(self.root, folder)
+        if self.partition_by is None:
+            df.write.mode("errorifexists").parquet(path)
+            return [folder]
+        df.withColumn(_PART, self.partition_by()).write.mode("errorifexists").partitionBy(_PART).parquet(path)
+        # The written partition folders, from the file listing (no job runs).
+        files = self.spark.read.parquet(path).inputFiles()
+        leaves = sorted({f.rsplit("/", 1)[0].rsplit("/", 1)[-1] for f in files})
+        return [f"{folder}/{leaf}" for leaf in leaves if leaf.startswith(_PART + "=")]
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
         paths = [os.path.join(self.root, f) for f in folders]
         if not paths:
             if self.schema is None:
@@ -110,6 +134,13 @@ class VersionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(*paths)
 
+    # -- reads ----------------------------------------------------------------
+    def exists(self) -> bool:
+        return self.current_version()[0] > 0
+
+    def read(self) -> DataFrame:
+        return self._read_folders(self.current_version()[1])
+
     # -- writes ---------------------------------------------------------------
     def append(self, df: DataFrame, name: str | None = None) -> int:
         """Add ``df`` as a new data folder.
@@ -121,8 +152,8 @@ class VersionedTable:
         version, folders = self.current_version()
         if name is not None and any(f.startswith(f"data-{name}-") for f in folders):
             return version
-        folder = self._write_data(df, name)
-        self._commit(version + 1, [*folders, folder])
+        written = self._write_data(df, name)
+        self._commit(version + 1, [*folders, *written])
         return version + 1
 
     def has_folder(self, name: str) -> bool:
@@ -131,6 +162,30 @@ class VersionedTable:
     def replace(self, df: DataFrame) -> int:
         """Replace the whole content; ``df`` may be derived from :meth:`read`."""
         version, _ = self.current_version()
-        folder = self._write_data(df)
-        self._commit(version + 1, [folder])
+        written = self._write_data(df)
+        self._commit(version + 1, written)
+        return version + 1
+
+    def rewrite_partitions(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Replace the partitions ``rows`` touch with ``combine(old rows of them, rows)``.
+
+        Untouched partitions are listed again unchanged.  On an unpartitioned
+        table the whole content counts as touched.
+        """
+        version, folders = self.current_version()
+        if self.partition_by is None:
+            merged = combine(self._read_folders(folders), rows)
+            written = self._write_data(merged)
+            self._commit(version + 1, written)
+            return version + 1
+        # The set of partition values a batch touches is small (one per year).
+        touched = {
+            _NULL_PART if r[0] is None else str(r[0])
+            for r in rows.select(self.partition_by().alias(_PART)).distinct().collect()
+        }
+        kept = [f for f in folders if _part_of(f) not in touched]
+        old = [f for f in folders if _part_of(f) in touched]
+        merged = combine(self._read_folders(old), rows)
+        written = self._write_data(merged)
+        self._commit(version + 1, [*kept, *written])
         return version + 1

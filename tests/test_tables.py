@@ -111,3 +111,18 @@ def test_feed_as_of_never_loses_a_key(spark, tiny_dir):
     assert bag(current.feed_as_of(eps, "2100-01-01 00:00:00").drop("loaded_at")) == \
         bag(current.eps_current(eps).drop("loaded_at"))
     assert early.count() > 0
+
+
+def test_merge_rewrites_only_touched_years(spark, tmp_path):
+    table = current.CurrentTable.eps(spark, str(tmp_path / "cur"))
+    first = [("A", d("2019-03-31"), 1.0, 1.0, dt.datetime(2019, 5, 1)),
+             ("A", d("2020-03-31"), 2.0, 2.0, dt.datetime(2020, 5, 1))]
+    table.merge(current.eps_current_rows(spark.createDataFrame(first, feeds.EPS_HISTORY)))
+    _, before = table.table.current_version()
+    restated = [("A", d("2020-03-31"), 2.5, 2.0, dt.datetime(2020, 9, 1))]
+    table.merge(current.eps_current_rows(spark.createDataFrame(restated, feeds.EPS_HISTORY)))
+    _, after = table.table.current_version()
+    assert [f for f in before if f.endswith("=2019")] == [f for f in after if f.endswith("=2019")]
+    assert [f for f in before if f.endswith("=2020")] != [f for f in after if f.endswith("=2020")]
+    got = sorted((r["date"].year, r["reported_eps"]) for r in table.read().collect())
+    assert got == [(2019, 1.0), (2020, 2.5)]
