@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.earnings import ENTITY, FEATURE_COLUMNS, LABEL, PANEL_COLUMNS, usable_rows
 from panelcast.operators.ordering import global_position
+from panelcast.sources.tables import stage
 
 SPLIT_BUCKETS = 1 << 32
 
@@ -185,8 +186,12 @@ def historical_predictions(model: PipelineModel, scoring_rows: DataFrame) -> Dat
 
 
 def holdout_evaluation(model: PipelineModel, split_rows: DataFrame) -> DataFrame:
-    """RMSE on the held-out share beside the RMSE of predicting the mean training label."""
-    usable = usable_rows(split_rows).where(F.col(LABEL).isNotNull() & ~F.isnan(LABEL))
+    """RMSE on the held-out share beside the RMSE of predicting the mean training label.
+
+    The usable rows feed three aggregates (training count and mean, the
+    scored test rows), so they are staged once rather than recomputed.
+    """
+    usable = stage(usable_rows(split_rows).where(F.col(LABEL).isNotNull() & ~F.isnan(LABEL)), "holdout")
     train = usable.where(F.col("split") == "train")
     test = usable.where(F.col("split") == "test")
     stats = train.agg(F.count(F.lit(1)).alias("train_rows"), F.avg(LABEL).alias("__mean"))

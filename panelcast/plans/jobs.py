@@ -21,7 +21,7 @@ from panelcast.operators import audit, earnings, forecast, model as model_ops, v
 from panelcast.plans.refresh import RefreshTargets, read_batch, run_refresh, train_share
 from panelcast.sources import current, feeds, stores
 from panelcast.sources.results import conform_results
-from panelcast.sources.tables import VersionedTable, workspace_root
+from panelcast.sources.tables import VersionedTable, stage, workspace_root
 
 # Load time used by the as-of job when none is given.
 DEFAULT_AS_OF = "2015-01-01 00:00:00"
@@ -51,6 +51,11 @@ def _obs(spark, d):
     return earnings.observations(_eps(spark, d), _income(spark, d))
 
 
+def _staged_obs(spark, d):
+    """Observations written once, for jobs that read them in several branches."""
+    return stage(_obs(spark, d), "observations")
+
+
 def _training(spark, d):
     return earnings.training_features(_obs(spark, d))
 
@@ -172,7 +177,7 @@ def filled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company: panel rows, gap rows (dates without observation), leap-year 28 February gaps."""
     from panelcast.operators.panel import calendar_skeleton as skeleton
-    obs = _obs(spark, data_dir)
+    obs = _staged_obs(spark, data_dir)
     gaps = skeleton(obs).join(obs.select("company_symbol", "date").distinct(), ["company_symbol", "date"],
                               "left_anti")
     leap_feb28 = (
@@ -229,9 +234,9 @@ def company_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel companies absent from the company index, with their panel and observation counts."""
-    panel = _panel(spark, data_dir)
-    obs = _obs(spark, data_dir)
-    index = _index(spark, data_dir).select("company_symbol")
+    obs = _staged_obs(spark, data_dir)
+    panel = earnings.filled_panel(obs, stage_input=False)
+    index = model_ops.company_index(earnings.training_features(obs)).select("company_symbol")
     unseen = panel.join(index, "company_symbol", "left_anti")
     counts = unseen.groupBy("company_symbol").agg(F.count(F.lit(1)).alias("panel_rows"))
     obs_counts = obs.groupBy("company_symbol").agg(F.count(F.lit(1)).alias("observations"))
