@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.earnings import latest_version
+from panelcast.operators.panel import DEFAULT_ROWS_PER_SEGMENT, entity_scan
 
 FEEDS = ("eps_history", "income_statement")
 MAX_SYMBOL_LENGTH = 20
@@ -179,3 +180,43 @@ def active_companies_by_year(eps: DataFrame, relative_sd: float = 0.02) -> DataF
         F.approx_count_distinct("act_symbol", relative_sd).alias("companies"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def restatement_log(eps: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+    """Every load that changed a period's reported EPS, with the value it replaced.
+
+    Loads of one (symbol, date) are ordered by ``loaded_at`` (ties by their
+    values); a load is listed when its ``reported`` differs from the previous
+    load's (NULL equals NULL, NaN equals NaN).  ``days_after_period_end`` is
+    how late the change came.  The per-period scan is segmented like the
+    panel scans, so a period sent millions of times never fills one task.
+    """
+    keyed = _keyed(eps).select(
+        F.struct("act_symbol", "date").alias("__key"), "act_symbol", "date", "reported", "estimate", "loaded_at"
+    )
+    scanned = entity_scan(
+        keyed, "__key", "loaded_at", tiebreak=["reported", "estimate"],
+        lag={"previous_reported": "reported", "previous_loaded_at": "loaded_at"},
+        first_flag="__first", rows_per_segment=rows_per_segment,
+    )
+    changed = scanned.where(~F.col("__first") & ~F.col("reported").eqNullSafe(F.col("previous_reported")))
+    return changed.select(
+        F.col("act_symbol").alias("company_symbol"), "date", "previous_loaded_at", "loaded_at",
+        "previous_reported", "reported",
+        F.datediff(F.to_date("loaded_at"), F.col("date")).alias("days_after_period_end"),
+    )
+
+
+RESTATEMENT_LOG_SQL = """
+WITH k AS (
+  SELECT act_symbol, date, reported, loaded_at,
+         lag(reported) OVER w AS previous_reported, lag(loaded_at) OVER w AS previous_loaded_at,
+         row_number() OVER w AS rn
+  FROM eps_history WHERE act_symbol IS NOT NULL AND date IS NOT NULL
+  WINDOW w AS (PARTITION BY act_symbol, date
+               ORDER BY loaded_at, reported ASC NULLS FIRST, estimate ASC NULLS FIRST)
+)
+SELECT act_symbol AS company_symbol, date, previous_loaded_at, loaded_at, previous_reported, reported,
+       CAST(datediff('day', date, CAST(loaded_at AS DATE)) AS INTEGER) AS days_after_period_end
+FROM k WHERE rn > 1 AND reported IS DISTINCT FROM previous_reported
+"""

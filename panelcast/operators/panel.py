@@ -44,7 +44,8 @@ def _segmented(df: DataFrame, entity: str, date: str, rows_per_segment: int | No
     """Add the segment number of each row (0 for entities that fit one segment)."""
     if rows_per_segment is None:
         return df.withColumn(_SEG, F.lit(0))
-    day = F.unix_date(F.col(date))
+    # Segments follow the order column's calendar day (dates, or timestamps cut to their day).
+    day = F.unix_date(F.col(date).cast("date"))
     stats = (
         df.groupBy(F.col(entity).alias(_E))
         .agg(F.count(F.lit(1)).alias("__n"), F.min(day).alias("__lo"), F.max(day).alias("__hi"))

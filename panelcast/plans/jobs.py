@@ -150,6 +150,10 @@ def results_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.results_feed_reconcile(_results(spark, data_dir), _eps(spark, data_dir))
 
 
+def restatement_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.restatement_log(_eps(spark, data_dir))
+
+
 def approx_active_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.active_companies_by_year(_eps(spark, data_dir))
 

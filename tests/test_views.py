@@ -87,3 +87,12 @@ def test_key_audit_counts_versions_with_nan_equal(spark):
             ("B", d("2020-03-31"), 1.0, None, dt.datetime(2020, 3, 1))]
     got = audit.key_audit(spark.createDataFrame(rows, feeds.EPS_HISTORY), "eps_history").collect()
     assert [(r["company_symbol"], r["row_count"], r["version_count"]) for r in got] == [("A", 3, 2)]
+
+
+def test_restatement_log_segmented_equals_plain(spark, odd_dir):
+    from tests.helpers import bag
+    eps = feeds.eps_history(spark, odd_dir)
+    plain = audit.restatement_log(eps, rows_per_segment=None)
+    split = audit.restatement_log(eps, rows_per_segment=2)
+    assert plain.count() > 0
+    assert bag(split) == bag(plain)
