@@ -203,7 +203,9 @@ def restatement_log(eps: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_
     return changed.select(
         F.col("act_symbol").alias("company_symbol"), "date", "previous_loaded_at", "loaded_at",
         "previous_reported", "reported",
-        F.datediff(F.to_date("loaded_at"), F.col("date")).alias("days_after_period_end"),
+        # The load's calendar day in UTC, whatever the session time zone.
+        F.datediff(F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int")),
+                   F.col("date")).alias("days_after_period_end"),
     )
 
 

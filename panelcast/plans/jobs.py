@@ -23,8 +23,8 @@ from panelcast.sources import current, feeds, stores
 from panelcast.sources.results import conform_results
 from panelcast.sources.tables import VersionedTable, stage, workspace_root
 
-# Load time used by the as-of job when none is given.
-DEFAULT_AS_OF = "2015-01-01 00:00:00"
+# Load time used by the as-of job when none is given (UTC).
+DEFAULT_AS_OF = "2015-01-01T00:00:00Z"
 
 _MODELS: dict[tuple[str, str, model_ops.GbtParams], PipelineModel] = {}
 
@@ -426,7 +426,7 @@ QUALIFY row_number() OVER (PARTITION BY act_symbol, date, period ORDER BY
 FEED_AS_OF_SQL = f"""
 SELECT act_symbol AS company_symbol, date, reported AS reported_eps, estimate AS estimated_eps, loaded_at
 FROM eps_history WHERE act_symbol IS NOT NULL AND date IS NOT NULL
-  AND loaded_at <= TIMESTAMPTZ '{DEFAULT_AS_OF}+00'
+  AND loaded_at <= TIMESTAMPTZ '2015-01-01 00:00:00+00'
 QUALIFY row_number() OVER (PARTITION BY act_symbol, date ORDER BY {earnings.EPS_LATEST_ORDER_SQL}) = 1
 """
 

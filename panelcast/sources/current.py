@@ -83,7 +83,11 @@ def income_current(income: DataFrame) -> DataFrame:
 
 
 def feed_as_of(eps: DataFrame, as_of) -> DataFrame:
-    """The current EPS table as it stood at ``as_of``: only loads at or before it count."""
+    """The current EPS table as it stood at ``as_of``: only loads at or before it count.
+
+    ``as_of`` is a timestamp, or ISO text; text without an offset is read in
+    the session time zone, so pass e.g. ``2015-01-01T00:00:00Z`` for UTC.
+    """
     return eps_current(eps.where(F.col("loaded_at") <= F.lit(as_of).cast("timestamp")))
 
 

@@ -105,10 +105,10 @@ def test_current_table_merge_laws(spark, tmp_path):
 
 def test_feed_as_of_never_loses_a_key(spark, tiny_dir):
     eps = feeds.eps_history(spark, tiny_dir)
-    early = current.feed_as_of(eps, "2005-01-01 00:00:00").select("company_symbol", "date")
-    late = current.feed_as_of(eps, "2015-01-01 00:00:00").select("company_symbol", "date")
+    early = current.feed_as_of(eps, "2005-01-01T00:00:00Z").select("company_symbol", "date")
+    late = current.feed_as_of(eps, "2015-01-01T00:00:00Z").select("company_symbol", "date")
     assert early.exceptAll(late).count() == 0
-    assert bag(current.feed_as_of(eps, "2100-01-01 00:00:00").drop("loaded_at")) == \
+    assert bag(current.feed_as_of(eps, "2100-01-01T00:00:00Z").drop("loaded_at")) == \
         bag(current.eps_current(eps).drop("loaded_at"))
     assert early.count() > 0
 
