@@ -91,7 +91,9 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """CSV with a header row.  With a schema nothing is inferred; without one, types are inferred."""
-    reader = spark.read.option("header", True).option("dateFormat", "yyyy-MM-dd")
+    # Blanks are part of a symbol ("ABC " is not "ABC"), so nothing is trimmed.
+    reader = (spark.read.option("header", True).option("dateFormat", "yyyy-MM-dd")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).option("enforceSchema", False).csv(path)

@@ -99,3 +99,16 @@ def test_global_position_is_contiguous_and_ordered(spark):
     pairs = sorted((r["pos"], r["v"]) for r in numbered)
     assert [p for p, _ in pairs] == list(range(1, 5001))
     assert [v for _, v in pairs] == sorted((v for _, v in pairs), reverse=True)
+
+
+def test_pipelines_with_forced_segments_equal_plain(spark, tiny_dir):
+    from panelcast.operators import earnings
+    from panelcast.plans import jobs
+    obs = jobs.observations(spark, tiny_dir)
+    assert bag(earnings.training_features(obs, rows_per_segment=4)) == \
+        bag(earnings.training_features(obs, rows_per_segment=None))
+    assert bag(earnings.panel_features(obs, rows_per_segment=6)) == \
+        bag(earnings.panel_features(obs, rows_per_segment=None))
+    panel = earnings.filled_panel(obs)
+    assert bag(earnings.scoring_features(panel, rows_per_segment=3)) == \
+        bag(earnings.scoring_features(panel, rows_per_segment=None))
