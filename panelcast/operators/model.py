@@ -38,6 +38,10 @@ class GbtParams:
     min_info_gain: float = 0.0
     feature_subset_strategy: str = "all"
     seed: int = 42
+    # The one-hot company block has a slot per company: its labels live on the
+    # driver and every tree histogram grows with it.  For panels with very many
+    # companies it can be left out, leaving the 13 scalar features.
+    company_block: bool = True
 
 
 def split_fraction(seed: int = 42, keys: tuple[str, ...] = (ENTITY, "date")) -> F.Column:
@@ -132,6 +136,8 @@ def _pipeline(params: GbtParams) -> Pipeline:
     encoder = OneHotEncoder(inputCol="company_idx", outputCol="company_vec", dropLast=False)
     assembler = VectorAssembler(inputCols=[*FEATURE_COLUMNS, "company_vec"], outputCol="features",
                                 handleInvalid="skip")
+    if not params.company_block:
+        assembler = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features", handleInvalid="skip")
     gbt = GBTRegressor(
         labelCol=LABEL, featuresCol="features", maxIter=params.max_iter, maxDepth=params.max_depth,
         stepSize=params.step_size, maxBins=params.max_bins, subsamplingRate=params.subsampling_rate,
@@ -139,6 +145,8 @@ def _pipeline(params: GbtParams) -> Pipeline:
         featureSubsetStrategy=params.feature_subset_strategy, seed=params.seed, lossType="squared",
         impurity="variance",
     )
+    if not params.company_block:
+        return Pipeline(stages=[assembler, gbt])
     return Pipeline(stages=[indexer, encoder, assembler, gbt])
 
 

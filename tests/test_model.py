@@ -104,3 +104,11 @@ def test_batch_forecast_equals_one_request_at_a_time(spark, tiny_dir, fitted):
         singles = one if singles is None else singles.unionByName(one)
     assert bag(together) == bag(singles)
     valid.unpersist()
+
+
+def test_model_without_company_block(spark, tiny_dir):
+    params = model_ops.GbtParams(max_iter=5, company_block=False)
+    fitted = model_ops.fit_model(train_share(jobs.training_features(spark, tiny_dir)), params)
+    assert fitted.stages[-1].numFeatures == 13
+    scored = model_ops.historical_predictions(fitted, jobs.scoring_features(spark, tiny_dir))
+    assert scored.count() == jobs.assembled_features(spark, tiny_dir).count()
