@@ -226,14 +226,6 @@ def place_on_skeleton(
     return rows.unionByName(gaps, allowMissingColumns=True)
 
 
-def last_per_entity(df: DataFrame, entity: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Values of each entity's last row in ``order`` (NULLs kept), by partial aggregation."""
-    key = F.struct(*[F.col(c) for c in order])
-    return df.groupBy(entity).agg(
-        *[F.max_by(F.col(c), key).alias(c) for c in cols]
-    )
-
-
 def select_entities(df: DataFrame, entities: Sequence[str] | DataFrame | None, entity: str = "company_symbol") -> DataFrame:
     """Restrict to chosen entities: a list (exact match) or a one-column DataFrame of keys."""
     if entities is None:

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.operators.earnings import latest_version
 from panelcast.sources.tables import VersionedTable
 
 EPS_KEY = ["company_symbol", "date"]
@@ -120,7 +119,3 @@ class CurrentTable:
             return _latest(old.select(*cols).unionByName(new.select(*cols)), self.key, cols)
 
         return self.table.rewrite_partitions(rows.select(*cols), combine)
-
-
-def latest_feed_version(eps: DataFrame) -> DataFrame:
-    return latest_version(eps, ["act_symbol", "date"])
