@@ -48,7 +48,9 @@ def split_fraction(seed: int = 42, keys: tuple[str, ...] = (ENTITY, "date")) ->
     """A uniform number in [0, 1) from the md5 of the seed and the row's key.
 
     Depends only on the row and the seed, never on partitioning or order, so
-    the same input always splits the same way.
+    the same input always splits the same way.  Rows sharing a key (repeated
+    feed rows) always land on the same side, so no copy of a training row can
+    leak into the held-out share.
     """
     text = F.concat_ws("|", F.lit(str(seed)), *[F.col(k).cast("string") for k in keys])
     head = F.substring(F.md5(text), 1, 8)

@@ -162,6 +162,21 @@ def entity_scan(
     return out_df.drop(*helper)
 
 
+def forward_fill(df: DataFrame, entity: str, date: str, cols: Sequence[str], tiebreak: Sequence[str] = (),
+                 rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+    """Replace each column by its last non-null value at or before the row, per entity in date order."""
+    filled = entity_scan(df, entity, date, tiebreak=tiebreak, fill={f"__ff_{c}": c for c in cols},
+                         rows_per_segment=rows_per_segment)
+    return filled.select(*[F.col(f"__ff_{c}").alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def lag_values(df: DataFrame, entity: str, date: str, cols: Sequence[str], tiebreak: Sequence[str] = (),
+               suffix: str = "_lag", rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+    """Add ``<col><suffix>``: the previous row's value per entity in date order, however old."""
+    return entity_scan(df, entity, date, tiebreak=tiebreak, lag={f"{c}{suffix}": c for c in cols},
+                       rows_per_segment=rows_per_segment)
+
+
 def entity_span(df: DataFrame, entity: str = "company_symbol", date: str = "date") -> DataFrame:
     """First and last date of each entity and their calendar years."""
     return (

@@ -112,3 +112,26 @@ def test_pipelines_with_forced_segments_equal_plain(spark, tiny_dir):
     panel = earnings.filled_panel(obs)
     assert bag(earnings.scoring_features(panel, rows_per_segment=3)) == \
         bag(earnings.scoring_features(panel, rows_per_segment=None))
+
+
+def test_wrappers_match_the_scan(spark):
+    from panelcast.operators.panel import forward_fill, lag_values
+    df = spark.createDataFrame(random_rows(9, 120), SCHEMA)
+    filled = forward_fill(df, "k", "t", ["a"], tiebreak=["a", "b"])
+    direct = entity_scan(df, "k", "t", tiebreak=["a", "b"], fill={"fa": "a"})
+    assert bag(filled, ["k", "t", "a", "b"]) == bag(direct.select("k", "t", F.col("fa").alias("a"), "b"))
+    lagged = lag_values(df, "k", "t", ["b"], tiebreak=["a", "b"])
+    assert "b_lag" in lagged.columns and lagged.count() == df.count()
+
+
+def test_outputs_do_not_depend_on_partitioning(spark, tiny_dir):
+    from panelcast.plans import jobs
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = [bag(getattr(jobs, n)(spark, tiny_dir)) for n in ("training_features", "scoring_features", "company_index")]
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        b = [bag(getattr(jobs, n)(spark, tiny_dir)) for n in ("training_features", "scoring_features", "company_index")]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert a == b
