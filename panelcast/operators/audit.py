@@ -73,7 +73,8 @@ SELECT 'income_statement', act_symbol, date, row_count, version_count, first_loa
 def quarantine_reason() -> F.Column:
     """First failed check of a feed row, or NULL when the row can join and be stored."""
     sym = F.col("act_symbol")
-    canonical = F.upper(F.trim(sym))
+    # Any leading or trailing white space (not only blanks), then upper case.
+    canonical = F.upper(F.regexp_replace(sym, r"^\s+|\s+$", ""))
     return (
         F.when(sym.isNull(), F.lit("null_symbol"))
         .when(F.col("date").isNull(), F.lit("null_date"))
@@ -99,7 +100,7 @@ def feed_row_quarantine(eps: DataFrame, income: DataFrame) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-FEED_ROW_QUARANTINE_SQL = """
+FEED_ROW_QUARANTINE_SQL = r"""
 WITH r AS (
   SELECT 'eps_history' AS feed, act_symbol, date, loaded_at FROM eps_history
   UNION ALL SELECT 'income_statement', act_symbol, date, loaded_at FROM income_statement
@@ -107,7 +108,7 @@ WITH r AS (
   SELECT feed, CASE
     WHEN act_symbol IS NULL THEN 'null_symbol'
     WHEN date IS NULL THEN 'null_date'
-    WHEN act_symbol <> upper(trim(act_symbol)) THEN 'symbol_not_canonical'
+    WHEN act_symbol <> upper(regexp_replace(act_symbol, '^\s+|\s+$', '', 'g')) THEN 'symbol_not_canonical'
     WHEN length(act_symbol) > 20 THEN 'symbol_too_long' END AS reason,
     act_symbol, date, loaded_at
   FROM r
