@@ -166,6 +166,15 @@ class VersionedTable:
         self._commit(version + 1, written)
         return version + 1
 
+    def compact(self) -> int:
+        """Rewrite the current content as one set of folders.
+
+        An append-only table gains one folder per partition and run; compacting
+        now and then keeps the version list and the file count small.  Readers
+        of the previous version are unaffected.
+        """
+        return self.replace(self.read())
+
     def rewrite_partitions(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
         """Replace the partitions ``rows`` touch with ``combine(old rows of them, rows)``.
 

@@ -126,3 +126,15 @@ def test_merge_rewrites_only_touched_years(spark, tmp_path):
     assert [f for f in before if f.endswith("=2020")] != [f for f in after if f.endswith("=2020")]
     got = sorted((r["date"].year, r["reported_eps"]) for r in table.read().collect())
     assert got == [(2019, 1.0), (2020, 2.5)]
+
+
+def test_compact_keeps_content(spark, tmp_path):
+    table = ResultTable.at(spark, str(tmp_path / "results"))
+    rows, _ = conform_results(batch(spark, [("A", "2023-03-31", 1.0, 1.1, 1.2), ("B", "2024-03-31", 2.0, 2.1, 2.2)]))
+    table.append(rows)
+    table.append(rows)
+    before = bag(table.read())
+    folders_before = len(table.table.current_version()[1])
+    table.table.compact()
+    assert bag(table.read()) == before
+    assert len(table.table.current_version()[1]) < folders_before
