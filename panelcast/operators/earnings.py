@@ -428,3 +428,51 @@ def usable_rows(features: DataFrame, columns: list[str] | None = None) -> DataFr
     for c in cols:
         cond = cond & F.col(c).isNotNull() & ~is_nan_safe(c)
     return features.where(cond)
+
+
+def fiscal_calendar_profile(obs: DataFrame) -> DataFrame:
+    """Each company's reporting calendar: which quarter-end months it uses and how it picks the day.
+
+    ``quarter_months`` is 'Mar/Jun/Sep/Dec', 'Jan/Apr/Jul/Oct', 'Feb/May/Aug/Nov' or
+    'mixed'; ``day_rule`` is 'month_end', 'last_saturday' (a Saturday in the
+    month's last seven days) or 'mixed'.  A last-Saturday calendar drifts by year,
+    so it adds month/day pairs, and with them calendar-skeleton dates, every year.
+    """
+    d = F.col(DATE)
+    phase = F.month(d) % 3
+    month_end = d == F.last_day(d)
+    last_saturday = (F.dayofweek(d) == 7) & (F.datediff(F.last_day(d), d) < 7)
+    per = obs.where(d.isNotNull()).groupBy(ENTITY).agg(
+        F.count_distinct(d).alias("observed_dates"),
+        F.count_distinct(F.month(d), F.dayofmonth(d)).alias("month_day_pairs"),
+        F.min(phase).alias("__p0"), F.max(phase).alias("__p1"),
+        F.bool_and(month_end).alias("__end"), F.bool_and(last_saturday).alias("__sat"),
+    )
+    months = (
+        F.when(F.col("__p0") != F.col("__p1"), F.lit("mixed"))
+        .when(F.col("__p0") == 0, F.lit("Mar/Jun/Sep/Dec"))
+        .when(F.col("__p0") == 1, F.lit("Jan/Apr/Jul/Oct"))
+        .otherwise(F.lit("Feb/May/Aug/Nov"))
+    )
+    rule = (
+        F.when(F.col("__end"), F.lit("month_end"))
+        .when(F.col("__sat"), F.lit("last_saturday"))
+        .otherwise(F.lit("mixed"))
+    )
+    return per.select(ENTITY, "observed_dates", "month_day_pairs", months.alias("quarter_months"),
+                      rule.alias("day_rule"))
+
+
+FISCAL_CALENDAR_PROFILE_SQL = """
+WITH o AS ({obs})
+SELECT company_symbol, count(DISTINCT date) AS observed_dates,
+       count(DISTINCT (month(date), day(date))) AS month_day_pairs,
+       CASE WHEN min(month(date) % 3) <> max(month(date) % 3) THEN 'mixed'
+            WHEN min(month(date) % 3) = 0 THEN 'Mar/Jun/Sep/Dec'
+            WHEN min(month(date) % 3) = 1 THEN 'Jan/Apr/Jul/Oct'
+            ELSE 'Feb/May/Aug/Nov' END AS quarter_months,
+       CASE WHEN bool_and(date = last_day(date)) THEN 'month_end'
+            WHEN bool_and(dayofweek(date) = 6 AND datediff('day', date, last_day(date)) < 7) THEN 'last_saturday'
+            ELSE 'mixed' END AS day_rule
+FROM o GROUP BY 1
+""".format(obs=OBSERVATIONS_SQL)

@@ -178,6 +178,10 @@ def filled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _panel(spark, data_dir)
 
 
+def fiscal_calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return earnings.fiscal_calendar_profile(_obs(spark, data_dir))
+
+
 def panel_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company: panel rows, gap rows (dates without observation), leap-year 28 February gaps."""
     from panelcast.operators.panel import calendar_skeleton as skeleton
