@@ -1,0 +1 @@
+"""DataFrame operators: panel scans, earnings features, model, forecasts, views and audits."""
