@@ -130,6 +130,25 @@ def assembled_features(scoring_rows: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+ASSEMBLED_FEATURES_SQL_TEMPLATE = """
+WITH f AS ({features}), oh AS ({one_hot})
+SELECT f.company_symbol, f.date, f.reported_eps,
+       [CAST(date_ts AS DOUBLE), estimated_eps, CAST(net_income AS DOUBLE), sales, average_shares,
+        income_from_continuing_operations, lag_eps, CAST(lag_netinc AS DOUBLE), eps_growth, inc_growth,
+        eps_surprise, CAST(year AS DOUBLE), CAST(quarter AS DOUBLE)] AS features,
+       oh.slot
+FROM f JOIN oh USING (company_symbol)
+WHERE {usable}
+"""
+
+
+def usable_sql(columns: list[str] | None = None) -> str:
+    """SQL predicate: every feature present and not NaN."""
+    return " AND ".join(
+        f"{c} IS NOT NULL AND NOT coalesce(isnan(CAST({c} AS DOUBLE)), false)" for c in (columns or FEATURE_COLUMNS)
+    )
+
+
 def _pipeline(params: GbtParams) -> Pipeline:
     indexer = StringIndexer(inputCol=ENTITY, outputCol="company_idx", handleInvalid="keep",
                             stringOrderType="frequencyDesc")
