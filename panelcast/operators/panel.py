@@ -8,13 +8,15 @@ the whole job.  ``entity_scan`` instead cuts each entity's timeline into
 time segments sized by its row count:
 
 1. a per-entity ``groupBy`` (partial aggregation, skew-safe) counts rows and
-   finds the date range, giving each entity ``ceil(rows / rows_per_segment)``
-   equal-width date segments;
-2. a per-(entity, segment) ``groupBy`` records the segment's last row and its
-   last non-null values; a window over that small summary (a few rows per
-   entity) turns them into the values carried into each segment;
-3. the rows are joined to their carry-in on (entity, segment) and a window
-   partitioned by (entity, segment) finishes the scan locally.
+   finds the date range; entities above ``rows_per_segment`` rows ("hot",
+   at most ``rows / rows_per_segment`` of them) get
+   ``ceil(rows / rows_per_segment)`` equal-width date segments, all others one;
+2. for the hot entities, a per-(entity, segment) ``groupBy`` records each
+   segment's last row and last non-null values; a window over that small
+   summary (a few rows per entity) turns them into the values carried into
+   each segment;
+3. the rows are joined to their carry-in (a broadcast of that bounded table)
+   and a window partitioned by (entity, segment) finishes the scan locally.
 
 A segment never splits a date, so rows with equal dates stay together.  The
 result equals the plain window on every row; ties between rows with equal
@@ -40,25 +42,39 @@ _SEG = "__seg"
 _E = "__seg_entity"
 
 
-def _segmented(df: DataFrame, entity: str, date: str, rows_per_segment: int | None) -> DataFrame:
-    """Add the segment number of each row (0 for entities that fit one segment)."""
-    if rows_per_segment is None:
-        return df.withColumn(_SEG, F.lit(0))
+def _hot_entities(df: DataFrame, entity: str, date: str, rows_per_segment: int) -> DataFrame | None:
+    """Entities with more than ``rows_per_segment`` rows: their row count and day range, or None.
+
+    There are at most ``rows / rows_per_segment`` such entities, so the list is
+    small by construction; it is collected once (which also decides the plan)
+    and broadcast back as a literal table.
+    """
     # Segments follow the order column's calendar day (dates, or timestamps cut to their day).
     day = F.unix_date(F.col(date).cast("date"))
     stats = (
         df.groupBy(F.col(entity).alias(_E))
         .agg(F.count(F.lit(1)).alias("__n"), F.min(day).alias("__lo"), F.max(day).alias("__hi"))
         .where(F.col("__n") > rows_per_segment)
-        .select(_E, F.ceil(F.col("__n") / F.lit(rows_per_segment)).alias("__k"), "__lo", "__hi")
     )
-    joined = df.join(stats, F.col(entity).eqNullSafe(F.col(_E)), "left")
+    rows = stats.collect()
+    if not rows:
+        return None
+    hot = df.sparkSession.createDataFrame(rows, stats.schema)
+    return hot.select(_E, F.ceil(F.col("__n") / F.lit(rows_per_segment)).alias("__k"), "__lo", "__hi")
+
+
+def _segmented(df: DataFrame, entity: str, date: str, hot: DataFrame | None) -> DataFrame:
+    """Add the segment number of each row: 0 for entities that fit one segment."""
+    if hot is None:
+        return df.withColumn(_SEG, F.lit(0).cast("long")).withColumn("__k", F.lit(None).cast("long"))
+    day = F.unix_date(F.col(date).cast("date"))
+    joined = df.join(F.broadcast(hot), F.col(entity).eqNullSafe(F.col(_E)), "left")
     seg = (
         F.when(F.col("__k").isNull(), F.lit(0))
         .when(day.isNull(), F.lit(-1))
         .otherwise(F.floor((day - F.col("__lo")) * F.col("__k") / (F.col("__hi") - F.col("__lo") + 1)))
     ).cast("long")
-    return joined.withColumn(_SEG, seg).drop(_E, "__k", "__lo", "__hi")
+    return joined.withColumn(_SEG, seg).drop(_E, "__lo", "__hi")
 
 
 def entity_scan(
@@ -86,36 +102,39 @@ def entity_scan(
     ``first_flag`` names a boolean column that is true on each entity's first row.
 
     Rows are ordered by ``date`` then ``tiebreak`` (ascending, NULLs first).
-    ``rows_per_segment=None`` runs the plain single-window plan.  The
-    segmented plan reads its input three times (row counts, segment summary,
-    the scan itself), so with ``stage_input`` the input is written once to the
-    shared checkpoint folder and all three read that copy.  A staged input is
-    first checked for its largest entity; when every entity fits one segment
-    the plain plan is used, as it gives the same rows with fewer stages.
+    ``rows_per_segment=None`` runs the plain single-window plan.  Otherwise one
+    aggregation lists the hot entities (more than ``rows_per_segment`` rows);
+    with none, the plain plan is used, as it gives the same rows with fewer
+    stages, and with some, only the hot entities' rows are summarised.  The
+    input is read up to three times (hot list, summary, scan), so with
+    ``stage_input`` it is written once to the shared checkpoint folder and all
+    reads use that copy; pass ``stage_input=False`` for an input that is
+    already a stored table.
     """
     fill = dict(fill or {})
     lag = dict(lag or {})
     lag_filled = dict(lag_filled or {})
     order = [date, *tiebreak]
+    hot = None
     if rows_per_segment is not None:
         if stage_input:
             df = stage(df, "scan")
-        largest = df.groupBy(entity).count().agg(F.max("count")).first()[0]
-        if largest is None or largest <= rows_per_segment:
-            rows_per_segment = None
-    sdf = _segmented(df, entity, date, rows_per_segment)
+        hot = _hot_entities(df, entity, date, rows_per_segment)
+    sdf = _segmented(df, entity, date, hot)
 
     carry_fill = {out: None for out in fill}
     carry_lag = {out: None for out in lag}
     prev_seg = None
-    if rows_per_segment is not None:
+    if hot is not None:
+        # Only rows of hot entities are summarised: the others are one segment each.
         ordkey = F.struct(*[F.col(c) for c in order])
         aggs = [F.count(F.lit(1)).alias("__cnt")]
         for out, src in fill.items():
             aggs.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), ordkey)).alias(f"__sf_{out}"))
         for out, src in lag.items():
             aggs.append(F.max_by(F.col(src), ordkey).alias(f"__sl_{out}"))
-        summary = sdf.groupBy(F.col(entity).alias(_E), F.col(_SEG).alias("__cs")).agg(*aggs)
+        summary = (sdf.where(F.col("__k").isNotNull())
+                   .groupBy(F.col(entity).alias(_E), F.col(_SEG).alias("__cs")).agg(*aggs))
         ws = Window.partitionBy(_E).orderBy("__cs")
         before = ws.rowsBetween(Window.unboundedPreceding, -1)
         carry_cols = [F.col(_E), F.col("__cs"), F.lag(F.lit(True)).over(ws).alias("__cprev")]
@@ -123,12 +142,14 @@ def entity_scan(
             carry_cols.append(F.last(f"__sf_{out}", ignorenulls=True).over(before).alias(f"__cf_{out}"))
         for out in lag:
             carry_cols.append(F.lag(f"__sl_{out}").over(ws).alias(f"__cl_{out}"))
-        carry = summary.select(*carry_cols)
+        # One row per segment of a hot entity: bounded like the hot list itself.
+        carry = F.broadcast(summary.select(*carry_cols))
         cond = F.col(entity).eqNullSafe(F.col(_E)) & (F.col(_SEG) == F.col("__cs"))
         sdf = sdf.join(carry, cond, "left").drop(_E, "__cs")
         carry_fill = {out: F.col(f"__cf_{out}") for out in fill}
         carry_lag = {out: F.col(f"__cl_{out}") for out in lag}
         prev_seg = F.col("__cprev")
+    sdf = sdf.drop("__k")
 
     w = Window.partitionBy(entity, _SEG).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
