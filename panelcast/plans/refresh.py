@@ -6,7 +6,10 @@ scores every usable panel row from the *stored* panel (which also cuts the
 lineage of the windows), and appends the result rows to the result table.
 
 Each step writes into the run's own folder before anything is published, and
-each step is skipped when its output is already there.  A run that stopped
+each step is skipped when its output is already there.  The last step
+publishes the run: a single commit names its panel and model as the current
+ones (:func:`current_outputs`), replacing the previous run's in one step
+without deleting anything.  A run that stopped
 between writes is therefore finished by calling :func:`run_refresh` again
 with the same ``run_id``: nothing is recomputed twice, panel, model and
 results all come from the same run, and the result append is idempotent per
@@ -62,6 +65,16 @@ class RefreshTargets:
     def quarantine(self) -> str:
         return self.quarantine_root or os.path.join(self.root, "quarantine")
 
+    def published(self) -> str:
+        return os.path.join(self.root, "published")
+
+
+PUBLISHED_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    T.StructField("panel_path", T.StringType()),
+    T.StructField("model_path", T.StringType()),
+])
+
 
 @dataclass
 class RefreshRun:
@@ -143,8 +156,25 @@ def run_refresh(
         rejected.withColumn("run_id", F.lit(run_id)), name=run_id
     )
     done.append("results")
+
+    # Publish: one commit names this run's panel and model as the current
+    # ones, so readers switch to both at once and never see a mix.
+    published = VersionedTable(spark, targets.published(), PUBLISHED_SCHEMA)
+    current = published.read().collect() if published.exists() else []
+    if not current or current[0]["run_id"] != run_id:
+        row = spark.createDataFrame([(run_id, panel_path, model_path)], PUBLISHED_SCHEMA)
+        published.replace(row.coalesce(1))
+    done.append("published")
     return RefreshRun(panel_path, model_path, batch_path, done)
 
 
+def current_outputs(spark: SparkSession, targets: RefreshTargets) -> tuple[DataFrame, PipelineModel]:
+    """The panel and model of the most recently published refresh."""
+    row = VersionedTable(spark, targets.published(), PUBLISHED_SCHEMA).read().first()
+    if row is None:
+        raise FileNotFoundError(f"no refresh has been published under {targets.root}")
+    return stores.read_panel(spark, row["panel_path"]), stores.load_model(row["model_path"])
+
+
 def read_batch(spark: SparkSession, run: RefreshRun) -> DataFrame:
     return spark.read.schema(BATCH_SCHEMA).parquet(run.batch_path)

@@ -138,3 +138,22 @@ def test_compact_keeps_content(spark, tmp_path):
     table.table.compact()
     assert bag(table.read()) == before
     assert len(table.table.current_version()[1]) < folders_before
+
+
+def test_refresh_publishes_panel_and_model_together(spark, tiny_dir, tmp_path):
+    from panelcast.operators import model as model_ops
+    from panelcast.plans.refresh import RefreshTargets, current_outputs, run_refresh
+    eps, income = feeds.eps_history(spark, tiny_dir), feeds.income_statement(spark, tiny_dir)
+    targets = RefreshTargets(root=str(tmp_path / "out"), params=model_ops.GbtParams(max_iter=3))
+    first = run_refresh(spark, eps, income, targets, run_id="day1", stop_after="batch")
+    assert first.steps_done == ["panel", "model", "batch"]
+    run_refresh(spark, eps, income, targets, run_id="day1")
+    panel, model = current_outputs(spark, targets)
+    assert panel.count() > 0 and model.stages[-1].getNumTrees == 3
+    rows = ResultTable.at(spark, targets.results()).read().count()
+    run_refresh(spark, eps, income, targets, run_id="day1")          # resumed again: nothing added
+    assert ResultTable.at(spark, targets.results()).read().count() == rows
+    run_refresh(spark, eps, income, targets, run_id="day2")          # a new run appends the history again
+    assert ResultTable.at(spark, targets.results()).read().count() == 2 * rows
+    panel2, _ = current_outputs(spark, targets)
+    assert "day2" in panel2.inputFiles()[0]
