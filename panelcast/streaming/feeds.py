@@ -15,8 +15,8 @@ restarted at any point:
   large feeds run it with the RocksDB state store provider.
 * :func:`scenario_forecast_stream` groups scenario rows by request; a request
   is answered in the micro-batch in which its last row arrives, scored against
-  the stored panel and model, and appended under a name derived from the batch
-  id, so a replayed batch is not appended twice.
+  the given or the currently published panel and model, and appended under a
+  name derived from the batch id, so a replayed batch is not appended twice.
 """
 
 from __future__ import annotations
@@ -98,13 +98,14 @@ FORECAST_SCHEMA = T.StructType([
 def scenario_forecast_stream(
     spark: SparkSession,
     source: str,
-    panel: DataFrame,
-    model: PipelineModel,
+    panel: DataFrame | None,
+    model: PipelineModel | None,
     output_root: str,
     checkpoint: str,
     rows_per_request: int = 4,
     watermark: str | None = None,
     files_per_batch: int | None = None,
+    published: Callable[[], tuple[DataFrame, PipelineModel]] | None = None,
 ) -> StreamingQuery:
     """Answer every complete scenario request once, as soon as its last row arrives.
 
@@ -113,6 +114,10 @@ def scenario_forecast_stream(
     exactly one micro-batch (update mode) and scored there.  Incomplete
     requests are never answered.  ``watermark`` (e.g. ``"7 days"`` on
     ``submitted_at``) bounds the state kept for requests that never complete.
+    Requests are scored with ``panel`` and ``model``, or, with ``published``
+    (e.g. ``lambda: current_outputs(spark, targets)``), with the panel and
+    model current when their micro-batch runs, so a new daily refresh is
+    picked up without restarting the stream.
     """
     rows = read_feed_stream(spark, source, feeds.SCENARIO_INPUTS, files_per_batch)
     if watermark:
@@ -126,8 +131,9 @@ def scenario_forecast_stream(
     def answer(batch: DataFrame, batch_id: int) -> None:
         done = batch.where(F.col("__n") == rows_per_request).select(F.explode("__rows").alias("__r"))
         inputs = done.select("__r.*")
+        use_panel, use_model = published() if published is not None else (panel, model)
         valid = forecast.complete_scenarios(inputs)
-        scored = forecast.what_if_forecast(model, forecast.scenario_features(panel, valid))
+        scored = forecast.what_if_forecast(use_model, forecast.scenario_features(use_panel, valid))
         table.append(scored.select(*FORECAST_SCHEMA.fieldNames()), name=f"batch{batch_id}")
 
     return (grouped.writeStream.outputMode("update").foreachBatch(answer)
