@@ -85,23 +85,33 @@ class VersionedTable:
         self.partition_by = partition_by
 
     # -- versions -----------------------------------------------------------
-    def _log_entries(self) -> DataFrame | None:
+    def _log_folders(self) -> dict[int, str]:
+        """Committed version folders by number, from a file listing (no job runs)."""
         try:
-            return (self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", True)
-                    .json(os.path.join(self.root, _LOG)))
+            files = (self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", True)
+                     .json(os.path.join(self.root, _LOG)).inputFiles())
         except Exception:  # no log yet
-            return None
+            return {}
+        folders: dict[int, str] = {}
+        for f in files:
+            folder = f.rstrip("/").rsplit("/", 2)[-2]
+            if folder.startswith("v") and folder[1:].isdigit():
+                folders[int(folder[1:])] = folder
+        return folders
 
     def current_version(self) -> tuple[int, list[str]]:
-        """(version, data folders) of the latest committed version; (0, []) when empty."""
-        log = self._log_entries()
-        if log is None:
-            return 0, []
-        latest = log.agg(F.max("version")).first()[0]
-        if latest is None:
+        """(version, data folders) of the latest committed version; (0, []) when empty.
+
+        Only the latest version's entry is read, so the cost does not grow with
+        the number of commits.
+        """
+        folders = self._log_folders()
+        if not folders:
             return 0, []
-        rows = log.where(F.col("version") == latest).orderBy("position").select("folder").collect()
-        return int(latest), [r[0] for r in rows if r[0]]
+        latest = max(folders)
+        entry = self.spark.read.schema(_LOG_SCHEMA).json(os.path.join(self.root, _LOG, folders[latest]))
+        rows = entry.orderBy("position").select("folder").collect()
+        return latest, [r[0] for r in rows if r[0]]
 
     def _commit(self, version: int, folders: list[str]) -> None:
         entries = [(version, i, f) for i, f in enumerate(folders)] or [(version, 0, "")]
