@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import audit, earnings, forecast, model as model_ops, views
 from panelcast.plans.refresh import RefreshTargets, read_batch, run_refresh, train_share
 from panelcast.sources import current, feeds, stores
-from panelcast.sources.results import conform_results
+from panelcast.sources.results import conform_results as conform_result_rows
 from panelcast.sources.tables import VersionedTable, stage, workspace_root
 
 # Load time used by the as-of job when none is given (UTC).
@@ -320,9 +320,9 @@ def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- result table and dashboard views -----------------------------------------------------
-def conform_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled-panel rows brought to the sink contract; rejected rows go to a quarantine table."""
-    good, rejected = conform_results(_panel(spark, data_dir))
+    good, rejected = conform_result_rows(_panel(spark, data_dir))
     VersionedTable(spark, scratch_dir(spark, "conform_quarantine")).append(rejected)
     return good.select(
         "company_symbol", "date", "reported_eps", "estimated_eps", "net_income", "sales", "average_shares",
