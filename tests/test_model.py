@@ -111,3 +111,15 @@ def test_model_without_company_block(spark, tiny_dir):
     assert fitted.stages[-1].numFeatures == 13
     scored = model_ops.historical_predictions(fitted, jobs.scoring_features(spark, tiny_dir))
     assert scored.count() == jobs.assembled_features(spark, tiny_dir).count()
+
+
+def test_forecast_timeline_series(spark, tiny_dir, fitted):
+    forecasts = jobs.what_if_forecast(spark, tiny_dir).cache()
+    timeline = jobs.forecast_timeline(spark, tiny_dir)
+    results = feeds.results(spark, tiny_dir)
+    requests = forecasts.select("request_id", "company_symbol").distinct()
+    history = requests.join(results, "company_symbol").count()
+    counts = {r["series"]: r["count"] for r in timeline.groupBy("series").count().collect()}
+    assert counts.get("reported", 0) == counts.get("fitted", 0) == history
+    assert counts["future"] == forecasts.count()
+    forecasts.unpersist()
