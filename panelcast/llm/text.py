@@ -69,6 +69,11 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     hash: np.ndarray
+    sums: np.ndarray
+
+    def hash_to(self, end: np.ndarray) -> np.ndarray:
+        """Hashes of the words' beginnings, each from its start to ``end``."""
+        return _span_hash(self.sums, self.start, end)
 
     def bounds(self, documents: int) -> np.ndarray:
         """Word ranges of the documents: those of document ``i`` are ``bounds[i]`` to ``bounds[i + 1]``."""
@@ -94,24 +99,37 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
 
 
+def _span_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    down = _powers(_power_size(len(sums)))[1]
+    return mix((sums[end] - sums[start]) * down[start])
+
+
+def _power_size(size: int) -> int:
+    return 1 << max(SLICE_BYTES.bit_length(), size.bit_length())
+
+
+def word_hash(word: str) -> int:
+    """Hash of one word, as :func:`words` gives it."""
+    data = np.frombuffer(word.encode(), np.uint8)
+    return int(words(Slice(0, 1, data, np.array([0, len(data)])), np.ones(256, bool), lower=False).hash[0])
+
+
 def words(piece: Slice, inside: np.ndarray, lower: bool = True) -> Words:
     """Maximal runs of bytes of the class ``inside``; a run never spans two documents."""
     data = lower_ascii(piece.data) if lower else piece.data
     size = len(data)
     if not size:
         none = np.zeros(0, np.int64)
-        return Words(none, none, none, np.zeros(0, np.uint64))
+        return Words(none, none, none, np.zeros(0, np.uint64), np.zeros(1, np.uint64))
     member = inside[data]
     edge = np.zeros(size + 1, bool)
     edge[piece.offsets] = True
     before = np.concatenate(([False], member))[:-1] & ~edge[:-1]
     after = np.concatenate((member, [False]))[1:] & ~edge[1:]
     start, end = np.flatnonzero(member & ~before), np.flatnonzero(member & ~after) + 1
-    up, down = _powers(1 << max(SLICE_BYTES.bit_length(), size.bit_length()))
-    total = np.zeros(size + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:size], out=total[1:])
-    hashed = mix((total[end] - total[start]) * down[start])
-    return Words(np.searchsorted(piece.offsets, start, "right") - 1, start, end, hashed)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers(_power_size(size + 1))[0][:size], out=sums[1:])
+    return Words(np.searchsorted(piece.offsets, start, "right") - 1, start, end, _span_hash(sums, start, end), sums)
 
 
 def shingles(found: Words, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
