@@ -170,7 +170,7 @@ def results_feed_reconcile(results: DataFrame, eps: DataFrame) -> DataFrame:
     )
 
 
-def active_companies_by_year(eps: DataFrame, relative_sd: float = 0.02) -> DataFrame:
+def active_companies_by_year(eps: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Approximate distinct reporting companies per calendar year, with exact row counts.
 
     ``approx_count_distinct`` (HyperLogLog++) keeps a fixed-size sketch per

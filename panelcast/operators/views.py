@@ -170,7 +170,7 @@ FROM compare_requests r LEFT JOIN last l ON r.company_symbol = l.company_symbol
 
 def company_error_summary(results: DataFrame) -> DataFrame:
     """Per company: periods, scored periods, mean and max absolute error, last date (in-sample)."""
-    latest = latest_run(results)
+    latest = latest_run(results.select("id", ENTITY, DATE, "difference"))
     err = F.abs(F.col("difference"))
     return latest.groupBy(ENTITY).agg(
         F.count(F.lit(1)).alias("periods"),
@@ -191,7 +191,7 @@ FROM l GROUP BY 1
 
 def error_by_quarter(results: DataFrame) -> DataFrame:
     """Prediction error across companies by calendar quarter, each company period once."""
-    latest = latest_run(results)
+    latest = latest_run(results.select("id", ENTITY, DATE, "difference"))
     return latest.groupBy(quarter_label(DATE).alias("quarter_label")).agg(
         F.count_distinct(ENTITY).alias("companies"),
         F.count("difference").alias("scored"),

@@ -4,18 +4,20 @@ Every function takes ``(spark, data_dir)``, reads the tables it needs from
 ``data_dir`` (``<name>.parquet``) with declared schemas and returns a lazy
 DataFrame.  Jobs that store something write under the session's shared
 checkpoint folder (``spark.checkpoint.dir``), each call in a fresh subfolder.
-The fitted model is shared by all jobs of one application and data folder,
-because fitting 50 boosting rounds dominates every job that needs it.
+Jobs that score rows load the current model, which ``gbt_fit`` fits and stores;
+fitting 50 boosting rounds would dominate every one of them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.operators import audit, earnings, forecast, model as model_ops, views
 from panelcast.plans.refresh import RefreshTargets, read_batch, run_refresh, train_share
@@ -26,7 +28,7 @@ from panelcast.sources.tables import VersionedTable, stage, workspace_root
 # Load time used by the as-of job when none is given (UTC).
 DEFAULT_AS_OF = "2015-01-01T00:00:00Z"
 
-_MODELS: dict[tuple[str, str, model_ops.GbtParams], PipelineModel] = {}
+_MODEL_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
@@ -72,12 +74,25 @@ def _index(spark, d):
     return model_ops.company_index(_training(spark, d))
 
 
-def fitted_model(spark: SparkSession, data_dir: str, params: model_ops.GbtParams = model_ops.GbtParams()) -> PipelineModel:
-    """The model fitted on the training share of ``data_dir``, fitted once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), params)
-    if key not in _MODELS:
-        _MODELS[key] = model_ops.fit_model(train_share(_training(spark, data_dir)), params)
-    return _MODELS[key]
+def _models(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """The place that names the current model of ``data_dir``."""
+    name = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    return VersionedTable(spark, os.path.join(workspace_root(spark), "panelcast", "models", name), _MODEL_SCHEMA)
+
+
+def fit_current_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """Fit on the training share of ``data_dir`` and make the result its current model."""
+    path = os.path.join(scratch_dir(spark, "model"), "model")
+    model = model_ops.fit_model(train_share(_training(spark, data_dir)))
+    stores.save_model(model, path)
+    _models(spark, data_dir).replace(spark.createDataFrame([(path,)], _MODEL_SCHEMA))
+    return model
+
+
+def fitted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The current model of ``data_dir``, as last stored by :func:`gbt_fit`; fitted first if there is none."""
+    stored = _models(spark, data_dir).read().first()
+    return stores.load_model(stored["path"]) if stored else fit_current_model(spark, data_dir)
 
 
 def _valid_scenarios(spark, d):
@@ -114,10 +129,13 @@ def feed_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failing feed rows, also written to a quarantine table; the rest would go on unchanged."""
-    bad = audit.feed_row_quarantine(_eps(spark, data_dir), _income(spark, data_dir))
-    table = VersionedTable(spark, scratch_dir(spark, "feed_quarantine"))
-    table.append(bad)
+    """Failing feed rows, stored in a quarantine table; the other rows are stored unchanged for the next step."""
+    eps, income = _eps(spark, data_dir), _income(spark, data_dir)
+    root = scratch_dir(spark, "feed_quarantine")
+    for name, feed in zip(audit.FEEDS, (eps, income)):
+        VersionedTable(spark, os.path.join(root, name)).append(audit.split_feed_rows(feed)[0])
+    table = VersionedTable(spark, os.path.join(root, "quarantine"))
+    table.append(audit.feed_row_quarantine(eps, income))
     return table.read()
 
 
@@ -175,7 +193,10 @@ def calendar_skeleton(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _panel(spark, data_dir)
+    """Store the filled panel as Parquet, replacing the one in its folder, and return the stored rows."""
+    path = os.path.join(scratch_dir(spark, "filled_panel"), "panel")
+    stores.write_panel(_panel(spark, data_dir), path)
+    return stores.read_panel(spark, path)
 
 
 def fiscal_calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,8 +280,7 @@ def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fitted tree; the model is saved, replacing the previous one."""
-    model = fitted_model(spark, data_dir)
-    stores.save_model(model, os.path.join(scratch_dir(spark, "model"), "eps_gbt_model"))
+    model = fit_current_model(spark, data_dir)
     rows = model_ops.tree_summary(model)
     return spark.createDataFrame(rows, "tree_index int, weight double, depth int, node_count int")
 
@@ -281,7 +301,7 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     carries its before and after value side by side.
     """
     model = fitted_model(spark, data_dir)
-    path = os.path.join(scratch_dir(spark, "model_store"), "eps_gbt_model")
+    path = os.path.join(scratch_dir(spark, "model_store"), "model")
     stores.save_model(model, path)
     stores.save_model(model, path)
     reloaded = stores.load_model(path)
@@ -333,8 +353,7 @@ def conform_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def eps_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily refresh into a fresh folder; returns the result rows it appended."""
     targets = RefreshTargets(root=scratch_dir(spark, "refresh"))
-    run = run_refresh(spark, _eps(spark, data_dir), _income(spark, data_dir), targets, run_id="daily",
-                      fitted=fitted_model(spark, data_dir))
+    run = run_refresh(spark, _eps(spark, data_dir), _income(spark, data_dir), targets, run_id="daily")
     return read_batch(spark, run)
 
 

@@ -6,7 +6,7 @@ scores every usable panel row from the *stored* panel (which also cuts the
 lineage of the windows), and appends the result rows to the result table.
 
 Each step writes into the run's own folder before anything is published, and
-each step is skipped when its output is already there.  The last step
+each step is skipped once it is recorded as finished.  The last step
 publishes the run: a single commit names its panel and model as the current
 ones (:func:`current_outputs`), replacing the previous run's in one step
 without deleting anything.  A run that stopped
@@ -26,7 +26,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from panelcast.operators import earnings, model as model_ops
 from panelcast.sources import stores
@@ -84,20 +83,7 @@ class RefreshRun:
     steps_done: list[str]
 
 
-def _exists_parquet(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def _exists_model(path: str) -> bool:
-    try:
-        PipelineModel.load(path)
-        return True
-    except Exception:
-        return False
+_STEP_SCHEMA = T.StructType([T.StructField("step", T.StringType())])
 
 
 def train_share(training_rows: DataFrame, seed: int = 42) -> DataFrame:
@@ -112,42 +98,49 @@ def run_refresh(
     targets: RefreshTargets,
     run_id: str,
     stop_after: str | None = None,
-    fitted: PipelineModel | None = None,
 ) -> RefreshRun:
     """Run (or finish) one refresh.  ``stop_after`` ends the run early after that step.
 
-    Steps: ``panel`` → ``model`` → ``batch`` → ``results``.  ``fitted`` may pass
-    a model already fitted on the same feeds in this application.
+    Steps: ``observations`` → ``panel`` → ``model`` → ``batch`` → ``results``.
+    The joined feeds are stored first, so a resumed run works on the same rows
+    even if more have arrived since.
     """
     run_dir = targets.run_dir(run_id)
+    observations_path = os.path.join(run_dir, "observations")
     panel_path = os.path.join(run_dir, "panel")
     model_path = os.path.join(run_dir, "model")
     batch_path = os.path.join(run_dir, "batch")
+    steps = VersionedTable(spark, os.path.join(run_dir, "steps"), _STEP_SCHEMA)
     done: list[str] = []
-    obs = earnings.observations(eps, income)
-
-    if not _exists_parquet(spark, panel_path):
-        stores.write_panel(earnings.filled_panel(obs), panel_path)
-    done.append("panel")
-    if stop_after == "panel":
-        return RefreshRun(panel_path, model_path, batch_path, done)
-
-    if not _exists_model(model_path):
-        fitted = fitted or model_ops.fit_model(train_share(earnings.training_features(obs)), targets.params)
-        stores.save_model(fitted, model_path)
-    done.append("model")
-    if stop_after == "model":
-        return RefreshRun(panel_path, model_path, batch_path, done)
-
-    if not _exists_parquet(spark, batch_path):
-        model = stores.load_model(model_path)
+
+    def observations() -> DataFrame:
+        return spark.read.schema(earnings.observations(eps, income).schema).parquet(observations_path)
+
+    def store_observations() -> None:
+        earnings.observations(eps, income).write.mode("overwrite").parquet(observations_path)
+
+    def store_panel() -> None:
+        stores.write_panel(earnings.filled_panel(observations(), stage_input=False), panel_path)
+
+    def fit() -> None:
+        rows = train_share(earnings.training_features(observations()))
+        stores.save_model(model_ops.fit_model(rows, targets.params), model_path)
+
+    def score() -> None:
         panel = stores.read_panel(spark, panel_path)
         # The panel is already a stored table: no need to stage it again.
-        scored = model_ops.historical_predictions(model, earnings.scoring_features(panel, stage_input=False))
+        scored = model_ops.historical_predictions(
+            stores.load_model(model_path), earnings.scoring_features(panel, stage_input=False))
         scored.select(*RESULT_VALUE_COLUMNS).write.mode("overwrite").parquet(batch_path)
-    done.append("batch")
-    if stop_after == "batch":
-        return RefreshRun(panel_path, model_path, batch_path, done)
+
+    for step, write in (("observations", store_observations), ("panel", store_panel), ("model", fit), ("batch", score)):
+        # A step counts only once its write has returned; a half-written folder is written again.
+        if not steps.has_run(step):
+            write()
+            steps.append(spark.createDataFrame([(step,)], _STEP_SCHEMA), name=step)
+        done.append(step)
+        if stop_after == step:
+            return RefreshRun(panel_path, model_path, batch_path, done)
 
     batch = spark.read.schema(BATCH_SCHEMA).parquet(batch_path)
     good, rejected = conform_results(batch)

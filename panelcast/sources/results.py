@@ -99,7 +99,7 @@ class ResultTable:
         With a ``run_id`` the same run is appended at most once, so a resumed
         refresh cannot duplicate its rows.
         """
-        if run_id is not None and self.table.has_folder(run_id):
+        if run_id is not None and self.table.has_run(run_id):
             return self.table.current_version()[0]
         return self.table.append(self._stamp(batch), name=run_id)
 

@@ -27,8 +27,12 @@ PANEL_SCHEMA = T.StructType([
 
 
 def write_panel(panel: DataFrame, path: str) -> None:
-    """Replace the stored panel with ``panel``."""
-    (panel.sortWithinPartitions("company_symbol", "date")
+    """Replace the stored panel with ``panel``.
+
+    Files hold ranges of companies and dates, so a read of one company skips
+    most of them; a company with very many rows spans several.
+    """
+    (panel.repartitionByRange("company_symbol", "date").sortWithinPartitions("company_symbol", "date")
      .write.mode("overwrite").parquet(path))
 
 

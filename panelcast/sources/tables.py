@@ -5,8 +5,9 @@ log of versions.  Each version lists the data folders that make up the table;
 a commit writes its data first and then one small log entry with Spark's own
 job commit, so readers see either the old or the new content, never a mix.
 Appends add a data folder to the list; replacements and merges list only the
-newly written folder.  Writing a log entry for a version that already exists
-fails, so two concurrent writers cannot both commit the same version.
+newly written folder.  The log also keeps the names of runs whose rows were
+added, so a retried run never adds them twice, whatever happened to the table in
+between.  A table has one writer at a time; readers need no coordination.
 
 On a cluster with a transactional table format available (Delta Lake,
 Iceberg), the same operations map to its ``append``, ``overwrite`` and
@@ -19,6 +20,7 @@ import os
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("position", T.IntegerType()),
     T.StructField("folder", T.StringType()),
+    T.StructField("run", T.StringType()),
 ])
 
 
@@ -90,8 +93,10 @@ class VersionedTable:
         try:
             files = (self.spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", True)
                      .json(os.path.join(self.root, _LOG)).inputFiles())
-        except Exception:  # no log yet
-            return {}
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}  # no log yet
         folders: dict[int, str] = {}
         for f in files:
             folder = f.rstrip("/").rsplit("/", 2)[-2]
@@ -100,36 +105,42 @@ class VersionedTable:
         return folders
 
     def current_version(self) -> tuple[int, list[str]]:
-        """(version, data folders) of the latest committed version; (0, []) when empty.
+        """(version, data folders) of the latest committed version; (0, []) when empty."""
+        version, folders, _ = self._current()
+        return version, folders
+
+    def _current(self) -> tuple[int, list[str], list[str]]:
+        """Latest version, its data folders and the names of all runs added so far.
 
         Only the latest version's entry is read, so the cost does not grow with
         the number of commits.
         """
         folders = self._log_folders()
         if not folders:
-            return 0, []
+            return 0, [], []
         latest = max(folders)
         entry = self.spark.read.schema(_LOG_SCHEMA).json(os.path.join(self.root, _LOG, folders[latest]))
-        rows = entry.orderBy("position").select("folder").collect()
-        return latest, [r[0] for r in rows if r[0]]
+        rows = entry.orderBy("position").select("folder", "run").collect()
+        return latest, [r["folder"] for r in rows if r["folder"]], [r["run"] for r in rows if r["run"] is not None]
 
-    def _commit(self, version: int, folders: list[str]) -> None:
-        entries = [(version, i, f) for i, f in enumerate(folders)] or [(version, 0, "")]
+    def _commit(self, version: int, folders: list[str], runs: list[str]) -> None:
+        entries = [(version, i, f, None) for i, f in enumerate(folders)] or [(version, 0, "", None)]
+        entries += [(version, len(entries) + i, None, run) for i, run in enumerate(runs)]
         log_df = self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1)
         log_df.write.mode("errorifexists").json(os.path.join(self.root, _LOG, f"v{version:012d}"))
 
-    def _write_data(self, df: DataFrame, name: str | None = None) -> list[str]:
+    def _write_data(self, df: DataFrame) -> list[str]:
         """Write ``df`` to a fresh folder; returns the folders (one per partition) to list."""
         # Every write goes to a fresh folder; a folder left by an attempt that
         # died before its commit is simply never listed in any version.
-        folder = f"data-{name + '-' if name else ''}{uuid.uuid4().hex}"
+        folder = f"data-{uuid.uuid4().hex}"
         path = os.path.join(self.root, folder)
         if self.partition_by is None:
             df.write.mode("errorifexists").parquet(path)
             return [folder]
         df.withColumn(_PART, self.partition_by()).write.mode("errorifexists").partitionBy(_PART).parquet(path)
-        # The written partition folders, from the file listing (no job runs).
-        files = self.spark.read.parquet(path).inputFiles()
+        # The written partition folders, from the file listing (no job runs); none without rows.
+        files = self.spark.read.schema(df.schema).parquet(path).inputFiles()
         leaves = sorted({f.rsplit("/", 1)[0].rsplit("/", 1)[-1] for f in files})
         return [f"{folder}/{leaf}" for leaf in leaves if leaf.startswith(_PART + "=")]
 
@@ -155,25 +166,25 @@ class VersionedTable:
     def append(self, df: DataFrame, name: str | None = None) -> int:
         """Add ``df`` as a new data folder.
 
-        With a ``name`` the append is idempotent: if a folder of that name is
-        already committed, nothing is written.  Retried jobs and resumed runs
+        With a ``name`` the append is idempotent: if a run of exactly that name
+        was added before, nothing is written.  Retried jobs and resumed runs
         therefore never add their rows twice.
         """
-        version, folders = self.current_version()
-        if name is not None and any(f.startswith(f"data-{name}-") for f in folders):
+        version, folders, runs = self._current()
+        if name is not None and name in runs:
             return version
-        written = self._write_data(df, name)
-        self._commit(version + 1, [*folders, *written])
+        written = self._write_data(df)
+        self._commit(version + 1, [*folders, *written], runs if name is None else [*runs, name])
         return version + 1
 
-    def has_folder(self, name: str) -> bool:
-        return any(f.startswith(f"data-{name}-") for f in self.current_version()[1])
+    def has_run(self, name: str) -> bool:
+        return name in self._current()[2]
 
     def replace(self, df: DataFrame) -> int:
         """Replace the whole content; ``df`` may be derived from :meth:`read`."""
-        version, _ = self.current_version()
+        version, _, runs = self._current()
         written = self._write_data(df)
-        self._commit(version + 1, written)
+        self._commit(version + 1, written, runs)
         return version + 1
 
     def compact(self) -> int:
@@ -191,11 +202,11 @@ class VersionedTable:
         Untouched partitions are listed again unchanged.  On an unpartitioned
         table the whole content counts as touched.
         """
-        version, folders = self.current_version()
+        version, folders, runs = self._current()
         if self.partition_by is None:
             merged = combine(self._read_folders(folders), rows)
             written = self._write_data(merged)
-            self._commit(version + 1, written)
+            self._commit(version + 1, written, runs)
             return version + 1
         # The set of partition values a batch touches is small (one per year).
         touched = {
@@ -206,5 +217,5 @@ class VersionedTable:
         old = [f for f in folders if _part_of(f) in touched]
         merged = combine(self._read_folders(old), rows)
         written = self._write_data(merged)
-        self._commit(version + 1, [*kept, *written])
+        self._commit(version + 1, [*kept, *written], runs)
         return version + 1

@@ -54,7 +54,12 @@ def current_table_stream(
     """Merge every arriving micro-batch into ``table``; runs until the folder is drained."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(to_rows(batch))
+        # The merge reads its rows several times.
+        rows = to_rows(batch).persist()
+        try:
+            table.merge(rows)
+        finally:
+            rows.unpersist()
 
     stream = read_feed_stream(spark, source, schema, files_per_batch)
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -130,11 +135,16 @@ def scenario_forecast_stream(
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         done = batch.where(F.col("__n") == rows_per_request).select(F.explode("__rows").alias("__r"))
-        inputs = done.select("__r.*")
+        inputs = done.select("__r.*").persist()
         use_panel, use_model = published() if published is not None else (panel, model)
         valid = forecast.complete_scenarios(inputs)
         scored = forecast.what_if_forecast(use_model, forecast.scenario_features(use_panel, valid))
-        table.append(scored.select(*FORECAST_SCHEMA.fieldNames()), name=f"batch{batch_id}")
+        # A new checkpoint counts its batches from 0 again, but has a query id of its own.
+        query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
+        try:
+            table.append(scored.select(*FORECAST_SCHEMA.fieldNames()), name=f"{query}/{batch_id}")
+        finally:
+            inputs.unpersist()
 
     return (grouped.writeStream.outputMode("update").foreachBatch(answer)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -146,7 +146,7 @@ def test_refresh_publishes_panel_and_model_together(spark, tiny_dir, tmp_path):
     eps, income = feeds.eps_history(spark, tiny_dir), feeds.income_statement(spark, tiny_dir)
     targets = RefreshTargets(root=str(tmp_path / "out"), params=model_ops.GbtParams(max_iter=3))
     first = run_refresh(spark, eps, income, targets, run_id="day1", stop_after="batch")
-    assert first.steps_done == ["panel", "model", "batch"]
+    assert first.steps_done == ["observations", "panel", "model", "batch"]
     run_refresh(spark, eps, income, targets, run_id="day1")
     panel, model = current_outputs(spark, targets)
     assert panel.count() > 0 and model.stages[-1].getNumTrees == 3
