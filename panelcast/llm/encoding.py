@@ -12,6 +12,13 @@ import numpy as np
 
 # Tokenizers whose tokens never span the place before a blank that starts a word.
 _BLANK_SAFE_NORMALIZERS = {"NFC", "Replace", "Lowercase"}
+# Before a blank that starts a word, and between a letter and a mark of punctuation after it.
+_PIECES = re.compile(r"(?= \S)|(?<=[A-Za-z])(?=[.,;:!?\n])")
+# One word of Latin letters, which every such tokenizer takes as one unit.
+_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+# Byte-level vocabularies spell bytes as characters: printable ones as themselves, the others from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_SPELLING = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,26 +40,31 @@ def _cuts_at_blanks(config: dict) -> bool:
     by_bytes = first["type"] == "ByteLevel" and first["use_regex"] and not first["add_prefix_space"]
     by_words = first["type"] == "Split" and first["behavior"] == "Removed" and first["invert"]
     normalizers = {step["type"] for step in _steps(config["normalizer"], "normalizers")}
-    return (by_bytes or by_words) and normalizers <= _BLANK_SAFE_NORMALIZERS
+    return (by_bytes or by_words) and pre[-1]["type"] == "ByteLevel" and normalizers <= _BLANK_SAFE_NORMALIZERS
 
 
 class Encoder:
     """Encodes texts exactly as the tokenizer does, several times faster on running text.
 
-    Byte-level and word-level tokenizers cut a text before every blank that is
-    followed by a visible character, so the ids of a text are the ids of those
-    pieces in order.  Each distinct piece is encoded once and remembered, up to
-    ``capacity`` pieces.  Other tokenizers get whole texts.
+    Byte-level and word-level tokenizers always cut a text before a blank that is
+    followed by a visible character, and after a letter that is followed by
+    punctuation.  The ids of a text are therefore the ids of those pieces in
+    order.  Each distinct piece is encoded once and remembered, up to
+    ``capacity`` pieces; single words go straight to the tokenizer's model.  Other tokenizers get whole texts.
     """
 
-    def __init__(self, path: str, capacity: int = 600_000):
+    def __init__(self, path: str, capacity: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as source:
             config = json.load(source)
-        self.split = re.compile(r"(?= \S)").split if _cuts_at_blanks(config) else lambda text: [text]
+        self.cuts = _cuts_at_blanks(config)
+        self.split = _PIECES.split if self.cuts else lambda text: [text]
+        self.lower = "Lowercase" in {step["type"] for step in _steps(config["normalizer"], "normalizers")}
+        self.keeps_blanks = config["pre_tokenizer"] is not None and config["pre_tokenizer"]["type"] == "ByteLevel"
+        self.model = self.tokenizer.model
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.capacity = capacity
         self._forget()
@@ -62,12 +74,22 @@ class Encoder:
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
 
+    def _encoded(self, pieces: list[str]) -> list[list[int]]:
+        words = [self.cuts and _WORD(piece) is not None for piece in pieces]
+        others = iter(self.tokenizer.encode_batch_fast([p for p, w in zip(pieces, words) if not w], add_special_tokens=False))
+        return [self._word_ids(p) if w else next(others).ids for p, w in zip(pieces, words)]
+
+    def _word_ids(self, word: str) -> list[int]:
+        word = word if self.keeps_blanks else word.lstrip()
+        word = word.lower() if self.lower else word
+        return [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(_SPELLING))]
+
     def _learn(self, pieces: list[str]) -> None:
         if len(self.known) + len(pieces) > self.capacity:
             self._forget()
         for at in range(0, len(pieces), 10_000):
             part = pieces[at:at + 10_000]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            encoded = self._encoded(part)
             count, end = len(self.known), self.ends[len(self.known)]
             lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
             ends = end + np.cumsum(lengths)

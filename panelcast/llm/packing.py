@@ -81,19 +81,24 @@ def document_pieces(docs: DataFrame, tokenizer: str, tokens: int = 1024, end_id:
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset of each piece; ``lengths`` must descend."""
     full = capacity.vector()
-    weights = np.array(capacity.weights) / full**2
-    left = np.tile(full, (len(lengths), 1))
-    bins, offsets, used = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0
-    for i, size in enumerate(lengths.tolist()):
-        item = np.array([size, 1, size * size], float)
-        after = left[:used] - item
-        fits = np.flatnonzero((after >= 0).all(axis=1)) if size < capacity.tokens else ()
+    scale = np.array(capacity.weights) / full**2
+    tokens, documents, attention = (np.full(len(lengths), limit) for limit in full)
+    bins, offsets = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
+    # Pieces as long as a sequence come first, and their bins are never searched.
+    first = used = int(np.searchsorted(-lengths, -capacity.tokens, "right"))
+    for i, size in enumerate(lengths[first:].tolist(), first):
+        cost = size * size
+        fits = first + np.flatnonzero(
+            (tokens[first:used] >= size) & (documents[first:used] >= 1) & (attention[first:used] >= cost))
         if len(fits):
-            at = fits[np.argmin((after[fits] ** 2) @ weights)]
+            left = (tokens[fits] - size) ** 2 * scale[0] + (documents[fits] - 1) ** 2 * scale[1]
+            at = fits[np.argmin(left + (attention[fits] - cost) ** 2 * scale[2])]
         else:
             at, used = used, used + 1
-        bins[i], offsets[i] = at, full[0] - left[at, 0]
-        left[at] -= item
+        bins[i], offsets[i] = at, full[0] - tokens[at]
+        tokens[at] -= size
+        documents[at] -= 1
+        attention[at] -= cost
     return bins, offsets
 
 
