@@ -3,23 +3,32 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 
 # Tokenizers whose tokens never span the place before a blank that starts a word.
 _BLANK_SAFE_NORMALIZERS = {"NFC", "Replace", "Lowercase"}
-# Before a blank that starts a word, and between a letter and a mark of punctuation after it.
-_PIECES = re.compile(r"(?= \S)|(?<=[A-Za-z])(?=[.,;:!?\n])")
+# Pieces end before a blank that starts a word, and between a letter and a mark of punctuation after it.
+# The first branch is a shortcut for plain words.
+_PIECES = re.compile(
+    r" ?[A-Za-z]++(?= \S|[.,;:!?\n])|.+?(?:(?= \S)|(?<=[A-Za-z])(?=[.,;:!?\n])|\Z)", re.DOTALL)
 # One word of Latin letters, which every such tokenizer takes as one unit.
 _WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 # Byte-level vocabularies spell bytes as characters: printable ones as themselves, the others from 256 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _SPELLING = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
+# Texts are encoded in blocks of about this many letters.
+BLOCK_LETTERS = 500_000
+# Remembered token ids at most, before the next block starts anew.
+MAX_IDS = 1 << 24
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the environment variable TOKENIZER_DIR."""
@@ -49,8 +58,9 @@ class Encoder:
     Byte-level and word-level tokenizers always cut a text before a blank that is
     followed by a visible character, and after a letter that is followed by
     punctuation.  The ids of a text are therefore the ids of those pieces in
-    order.  Each distinct piece is encoded once and remembered, up to
-    ``capacity`` pieces; single words go straight to the tokenizer's model.  Other tokenizers get whole texts.
+    order.  Each distinct piece is encoded once and remembered, until more than
+    ``capacity`` pieces are known; single words go straight to the tokenizer's
+    model.  Other tokenizers get whole texts, which are not remembered.
     """
 
     def __init__(self, path: str, capacity: int = 1_200_000):
@@ -61,7 +71,7 @@ class Encoder:
         with open(path, encoding="utf-8") as source:
             config = json.load(source)
         self.cuts = _cuts_at_blanks(config)
-        self.split = _PIECES.split if self.cuts else lambda text: [text]
+        self.split = _PIECES.findall if self.cuts else lambda text: [text]
         self.lower = "Lowercase" in {step["type"] for step in _steps(config["normalizer"], "normalizers")}
         self.keeps_blanks = config["pre_tokenizer"] is not None and config["pre_tokenizer"]["type"] == "ByteLevel"
         self.model = self.tokenizer.model
@@ -70,7 +80,9 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        # A new piece gets the next number when it is looked up; the first ``learned`` ones have their ids.
+        self.known: dict[str, int] = defaultdict(itertools.count().__next__)
+        self.learned = 0
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
 
@@ -84,42 +96,48 @@ class Encoder:
         word = word.lower() if self.lower else word
         return [token.id for token in self.model.tokenize(word.encode().decode("latin-1").translate(_SPELLING))]
 
-    def _learn(self, pieces: list[str]) -> None:
-        if len(self.known) + len(pieces) > self.capacity:
-            self._forget()
-        for at in range(0, len(pieces), 10_000):
-            part = pieces[at:at + 10_000]
-            encoded = self._encoded(part)
-            count, end = len(self.known), self.ends[len(self.known)]
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            ends = end + np.cumsum(lengths)
-            while len(self.ends) < count + len(part) + 1:
+    def _learn(self) -> None:
+        """Encode the pieces that were looked up for the first time."""
+        new = list(itertools.islice(reversed(self.known), len(self.known) - self.learned))[::-1]
+        for at in range(0, len(new), 10_000):
+            encoded = self._encoded(new[at:at + 10_000])
+            count, end = self.learned, self.ends[self.learned]
+            ends = end + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            while len(self.ends) < count + len(encoded) + 1:
                 self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
             while len(self.ids) < ends[-1]:
                 self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-            self.ends[count + 1:count + 1 + len(part)] = ends
-            self.ids[end:ends[-1]] = np.fromiter((i for e in encoded for i in e), np.uint32, int(ends[-1] - end))
-            self.known.update(zip(part, range(count, count + len(part))))
+            self.ends[count + 1:count + 1 + len(encoded)] = ends
+            self.ids[end:ends[-1]] = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, int(ends[-1] - end))
+            self.learned += len(encoded)
+
+    def _encode_block(self, texts: list[str], end_id: int | None) -> Iterator[np.ndarray]:
+        if not self.cuts or self.learned > self.capacity or self.ends[self.learned] > MAX_IDS:
+            self._forget()
+        pieces, counts = [], [0]
+        for text in texts:
+            pieces += self.split(text) if text else []
+            counts.append(len(pieces))
+        places = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        self._learn()
+        first = self.ends[places]
+        sizes = self.ends[places + 1] - first
+        total = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.ids[np.arange(total[-1]) + np.repeat(first - total[:-1], sizes)]
+        limits = total[counts]
+        for a, b in zip(limits[:-1], limits[1:]):
+            yield ids[a:b] if end_id is None else np.append(ids[a:b], np.uint32(end_id))
 
     def encode(self, texts: list[str | None], end_id: int | None = None) -> Iterator[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers, with ``end_id`` appended; NULL counts as empty."""
+        block, size = [], 0
         for text in texts:
-            pieces = self.split(text) if text else []
-            try:
-                places = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-            except KeyError:
-                missing = [p for p in dict.fromkeys(pieces) if p not in self.known]
-                self._learn(missing if len(self.known) + len(missing) <= self.capacity else list(dict.fromkeys(pieces)))
-                places = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-            first, last = self.ends[places], self.ends[places + 1]
-            sizes = last - first
-            total = np.cumsum(sizes)
-            count = int(total[-1]) if len(total) else 0
-            ids = np.empty(count + (end_id is not None), np.uint32)
-            ids[:count] = self.ids[np.arange(count) + np.repeat(first - total + sizes, sizes)]
-            if end_id is not None:
-                ids[count] = end_id
-            yield ids
+            block.append(text or "")
+            size += len(block[-1])
+            if size >= BLOCK_LETTERS:
+                yield from self._encode_block(block, end_id)
+                block, size = [], 0
+        yield from self._encode_block(block, end_id)
 
 
 @functools.lru_cache(maxsize=1)
