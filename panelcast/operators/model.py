@@ -122,11 +122,11 @@ FROM p LEFT JOIN idx USING (company_symbol)
 
 def assembled_features(scoring_rows: DataFrame, index: DataFrame) -> DataFrame:
     """Feature rows the model scores: 13 scalars in order plus the company's one-hot slot."""
-    usable = usable_rows(scoring_rows)
-    slots = company_slots(scoring_rows, index)
+    unseen = index.select(F.count(F.lit(1)).cast("int")).scalar()
     feats = F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS])
-    return usable.join(slots, ENTITY, "left").select(
-        ENTITY, "date", F.col(LABEL).cast("double").alias(LABEL), feats.alias("features"), "slot"
+    return usable_rows(scoring_rows).join(index.select(ENTITY, "company_index"), ENTITY, "left").select(
+        ENTITY, "date", F.col(LABEL).cast("double").alias(LABEL), feats.alias("features"),
+        F.coalesce("company_index", unseen).alias("slot"),
     )
 
 

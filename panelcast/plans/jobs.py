@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators import audit, earnings, forecast, model as model_ops, views
+from panelcast.operators.panel import calendar_skeleton as skeleton_of
+from panelcast.operators.panel import entity_span, place_on_skeleton
+from panelcast.operators.panel import reporting_days as reporting_days_of
 from panelcast.plans.refresh import RefreshTargets, read_batch, run_refresh, train_share
 from panelcast.sources import current, feeds, stores
 from panelcast.sources.results import conform_results as conform_result_rows
@@ -178,18 +181,15 @@ def approx_active_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- panel ----------------------------------------------------------------------------
 def company_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    from panelcast.operators.panel import entity_span
     return entity_span(_obs(spark, data_dir))
 
 
 def reporting_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    from panelcast.operators.panel import reporting_days as days
-    return days(_obs(spark, data_dir))
+    return reporting_days_of(_obs(spark, data_dir))
 
 
 def calendar_skeleton(spark: SparkSession, data_dir: str) -> DataFrame:
-    from panelcast.operators.panel import calendar_skeleton as skeleton
-    return skeleton(_obs(spark, data_dir))
+    return skeleton_of(_obs(spark, data_dir))
 
 
 def filled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,9 +205,8 @@ def fiscal_calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company: panel rows, gap rows (dates without observation), leap-year 28 February gaps."""
-    from panelcast.operators.panel import calendar_skeleton as skeleton
     obs = _staged_obs(spark, data_dir)
-    gaps = skeleton(obs).join(obs.select("company_symbol", "date").distinct(), ["company_symbol", "date"],
+    gaps = skeleton_of(obs).join(obs.select("company_symbol", "date").distinct(), ["company_symbol", "date"],
                               "left_anti")
     leap_feb28 = (
         (F.month("date") == 2) & (F.dayofmonth("date") == 28)
@@ -258,20 +257,17 @@ def company_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_ops.company_slots(_panel(spark, data_dir), _index(spark, data_dir))
+    # The panel adds dates to a company, never companies.
+    return model_ops.company_slots(_obs(spark, data_dir), _index(spark, data_dir))
 
 
 def unseen_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel companies absent from the company index, with their panel and observation counts."""
     obs = _staged_obs(spark, data_dir)
-    panel = earnings.filled_panel(obs, stage_input=False)
-    index = model_ops.company_index(earnings.training_features(obs)).select("company_symbol")
-    unseen = panel.join(index, "company_symbol", "left_anti")
-    counts = unseen.groupBy("company_symbol").agg(F.count(F.lit(1)).alias("panel_rows"))
-    obs_counts = obs.groupBy("company_symbol").agg(F.count(F.lit(1)).alias("observations"))
-    return counts.join(obs_counts, "company_symbol", "left").select(
-        "company_symbol", "panel_rows", F.coalesce("observations", F.lit(0)).cast("long").alias("observations")
-    )
+    indexed = earnings.training_features(obs).select("company_symbol").distinct()
+    unseen = obs.join(indexed, "company_symbol", "left_anti").select("company_symbol", "date", F.lit(1).alias("observed"))
+    return place_on_skeleton(skeleton_of(unseen), unseen).groupBy("company_symbol").agg(
+        F.count(F.lit(1)).alias("panel_rows"), F.count("observed").alias("observations"))
 
 
 def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,22 +291,20 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the model (replacing any earlier one), reload it from storage and score with both.
+    """Save the model (replacing any earlier one), reload it in another session and score with both.
 
-    Both predictions are computed on the same rows in one plan, so every row
-    carries its before and after value side by side.
+    The rows scored before are stored too, and the other session scores that
+    copy, so every row carries its before and after value side by side.
     """
     model = fitted_model(spark, data_dir)
-    path = os.path.join(scratch_dir(spark, "model_store"), "model")
+    root = scratch_dir(spark, "model_store")
+    path, rows = os.path.join(root, "model"), os.path.join(root, "rows")
     stores.save_model(model, path)
     stores.save_model(model, path)
-    reloaded = stores.load_model(path)
-    before = (
-        model.transform(_scoring(spark, data_dir))
-        .withColumnRenamed("prediction", "prediction_before")
-        .drop("company_idx", "company_vec", "features")
-    )
-    both = reloaded.transform(before)
+    scored = model.transform(_scoring(spark, data_dir)).withColumnRenamed("prediction", "prediction_before")
+    scored.drop("company_idx", "company_vec", "features").write.parquet(rows)
+    other = spark.newSession()
+    both = stores.load_model(path, other).transform(other.read.parquet(rows))
     return both.select("company_symbol", "date", "prediction_before", F.col("prediction").alias("prediction_after"))
 
 
@@ -324,7 +318,8 @@ def scenario_template(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.scenario_date_check(feeds.scenario_inputs(spark, data_dir), _panel(spark, data_dir))
+    # A company's last panel date is its last observed one.
+    return forecast.scenario_date_check(feeds.scenario_inputs(spark, data_dir), _obs(spark, data_dir))
 
 
 def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,13 +331,13 @@ def what_if_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.forecast_timeline(_results(spark, data_dir), _forecasts(spark, data_dir))
+    return forecast.forecast_timeline(_results(spark, data_dir), stage(_forecasts(spark, data_dir), "forecasts"))
 
 
 # -- result table and dashboard views -----------------------------------------------------
 def conform_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled-panel rows brought to the sink contract; rejected rows go to a quarantine table."""
-    good, rejected = conform_result_rows(_panel(spark, data_dir))
+    good, rejected = conform_result_rows(stage(_panel(spark, data_dir), "panel"))
     VersionedTable(spark, scratch_dir(spark, "conform_quarantine")).append(rejected)
     return good.select(
         "company_symbol", "date", "reported_eps", "estimated_eps", "net_income", "sales", "average_shares",

@@ -45,8 +45,10 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """Load a stored model, into the active session unless another one is given."""
+    reader = PipelineModel.read()
+    return (reader if spark is None else reader.session(spark)).load(path)
 
 
 def write_jdbc(df: DataFrame, table: str, options: dict[str, str], mode: str = "append",

@@ -123,3 +123,16 @@ def test_forecast_timeline_series(spark, tiny_dir, fitted):
     assert counts.get("reported", 0) == counts.get("fitted", 0) == history
     assert counts["future"] == forecasts.count()
     forecasts.unpersist()
+
+
+def test_stored_model_scores_alike_in_another_session(spark, tiny_dir):
+    scored = jobs.model_store(spark, tiny_dir)
+    assert scored.sparkSession is not spark
+    assert scored.count() > 0
+    assert scored.where("not prediction_before <=> prediction_after").count() == 0
+
+
+def test_checks_of_companies_and_dates_build_no_filled_panel(spark, tiny_dir):
+    for job in (jobs.company_one_hot, jobs.unseen_companies, jobs.scenario_date_check):
+        plan = job(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "reported_eps_filled" not in plan
