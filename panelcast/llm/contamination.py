@@ -6,7 +6,8 @@
 2. A distributed randomised SVD finds the matrix's leading directions: the tasks
    multiply their passages with a small random matrix and add up the results.
 3. Passages and benchmark items are compared by cosine in that latent space,
-   which also finds paraphrases.
+   which also finds paraphrases.  Items with too few rare words for that, such
+   as those that very many documents quote, are looked up by all their words.
 4. Each candidate is checked on the words themselves: enough of the item must
    appear in order (longest common subsequence), and so must its answer, the
    item's rarest words.
@@ -28,7 +29,7 @@ from panelcast.llm import text as words_of
 PASSAGE = 64
 STEP = 32
 DIRECTIONS = 128
-# Words in more than this share of passages say nothing about an item.
+# Words in more than this share of passages are left out of the latent space.
 COMMON = 0.02
 COSINE = 0.1
 IN_ORDER = 0.7
@@ -107,8 +108,8 @@ def _with_next(rows: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return out
 
 
-def _term_weights(docs: DataFrame, items: Items) -> np.ndarray:
-    """Inverse frequency of each vocabulary word over the steps of all documents; 0 for common words."""
+def _term_weights(docs: DataFrame, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse frequency of each vocabulary word over the steps of all documents, and which words are common."""
     size = len(items.vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +127,7 @@ def _term_weights(docs: DataFrame, items: Items) -> np.ndarray:
     total = max(rows.pop(-1, 0), 1)
     held = np.zeros(size)
     held[list(rows)] = list(rows.values())
-    return np.where(held <= max(COMMON * total, 10), np.log((total + 1) / (held + 0.5)), 0)
+    return np.log((total + 1) / (held + 0.5)), held > max(COMMON * total, 10)
 
 
 def _directions(docs: DataFrame, items: Items, weight: np.ndarray) -> np.ndarray:
@@ -184,7 +185,19 @@ def in_order(item: np.ndarray, words: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def _matches(docs: DataFrame, items: Items, weight: np.ndarray, axes: np.ndarray) -> DataFrame:
+def _words_nearby(step: np.ndarray, term: np.ndarray, owner: np.ndarray, reach: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct (passage, term) of all words at most ``reach`` steps before or after each passage."""
+    step, term = np.divmod(np.unique(step * size + term), size)
+    found = []
+    for shift in range(-reach - 1, reach + 1):
+        passage = step + shift
+        inside = (passage >= 0) & (passage < len(owner))
+        inside[inside] = owner[passage[inside]] == owner[step[inside]]
+        found.append(passage[inside] * size + term[inside])
+    return np.divmod(np.unique(np.concatenate(found)), size)
+
+
+def _matches(docs: DataFrame, items: Items, rarity: np.ndarray, weight: np.ndarray, axes: np.ndarray) -> DataFrame:
     """(doc_id, item_id, similarity, overlap): checked candidates, the best one of each document and item."""
     queries, owners = [], []
     for number, own in enumerate(items.words):
@@ -199,8 +212,14 @@ def _matches(docs: DataFrame, items: Items, weight: np.ndarray, axes: np.ndarray
     answers = []
     for own in items.words:
         different = np.unique(own)
-        answers.append(different[np.argsort(-weight[items.terms(different)], kind="stable")[:ANSWER_WORDS]])
+        answers.append(different[np.argsort(-rarity[items.terms(different)], kind="stable")[:ANSWER_WORDS]])
     needed = np.ceil(ANSWER * np.array([len(a) for a in answers])).astype(np.float32)
+    # Where an answer word is common, a match may share too few rare words for the latent space.
+    common = [i for i, a in enumerate(answers) if len(a) < ANSWER_WORDS or (weight[items.terms(a)] == 0).any()]
+    common_terms = np.zeros(len(weight), bool)
+    for i in common:
+        common_terms[items.terms(items.words[i])] = True
+    reach = -(-max((len(items.words[i]) for i in common), default=0) // STEP)
     # Items by the term that is one of their answer words.
     asked = np.repeat(np.arange(len(answers)), [len(a) for a in answers])
     term_asked = items.terms(np.concatenate(answers))
@@ -219,6 +238,14 @@ def _matches(docs: DataFrame, items: Items, weight: np.ndarray, axes: np.ndarray
         near[:-2] += np.where((owner[2:] == owner[:-2])[:, None], held[2:], 0)
         return near
 
+    def worded(step: np.ndarray, term: np.ndarray, owner: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each item with common answer words, and the passages (rows) near which enough of its words stand."""
+        asked_for = common_terms[term]
+        passage, term = _words_nearby(step[asked_for], term[asked_for], owner, reach, len(weight))
+        for i in common:
+            times = np.bincount(items.terms(items.words[i]), minlength=len(weight))
+            yield i, np.bincount(passage, times[term], len(owner)) >= IN_ORDER * len(items.words[i])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, float]] = {}
@@ -226,11 +253,15 @@ def _matches(docs: DataFrame, items: Items, weight: np.ndarray, axes: np.ndarray
                 if not len(step):
                     continue
                 possible = answered(step, term, owner) >= needed
+                by_words = list(worded(step, term, owner)) if common else []
                 step, term, value = _weighted_steps(step, term, weight)
                 rows = _with_next(_sums(step, value[:, None] * axes[term], len(owner)), owner)
                 rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
                 cosine = rows @ queries.T
-                for passage, query in zip(*np.nonzero((cosine >= COSINE) & possible[:, owners])):
+                alike = cosine >= COSINE
+                for i, enough in by_words:
+                    alike[:, owners == i] = enough[:, None]
+                for passage, query in zip(*np.nonzero(alike & possible[:, owners])):
                     number, doc = owners[query], owner[passage]
                     item, start = items.words[number], first[passage]
                     key = (piece.first + int(doc), int(number))
@@ -257,8 +288,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items (``item_id``, ``text``) found in documents (``doc_id``, ``text``).
 
     Returns one row for each document and item that match: ``similarity`` is the
-    latent cosine of the best passage and ``overlap`` the share of the item's
-    words found there in order.  ASCII letters count without case, and marks of
+    latent cosine of the best passage (0 if all its words are common) and
+    ``overlap`` the share of the item's words found there in order.  ASCII letters count without case, and marks of
     punctuation do not count.  NULL, empty and wordless texts match nothing.  A
     benchmark larger than ``BLOCK_BYTES`` is handled in blocks.
     """
@@ -270,8 +301,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for block in range(blocks):
         items = _read_items(wanted.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect())
         if items is not None:
-            weight = _term_weights(texts, items)
-            out = out.unionByName(_matches(texts, items, weight, _directions(texts, items, weight)))
+            rarity, common = _term_weights(texts, items)
+            weight = np.where(common, 0, rarity)
+            out = out.unionByName(_matches(texts, items, rarity, weight, _directions(texts, items, weight)))
     return out
 
 

@@ -119,6 +119,19 @@ def test_benchmark_passages_are_found_and_clean_documents_left_alone(spark):
     assert contamination.contaminated(documents(spark, texts), benchmark.where("false")).isEmpty()
 
 
+def test_benchmark_items_that_many_documents_quote_are_found(spark):
+    items = [(i, " ".join(made_up_words(2000 + i, 40))) for i in range(2)]
+    changed = " ".join([*items[1][1].split()[:-1], "altered"])
+    texts = [(i, " ".join(made_up_words(i, 60))) for i in range(60)]
+    # Most copies of the second item end in another word, which leaves its own last word rare.
+    texts += [(100 + i, " ".join([*made_up_words(i + 500, 20), items[0][1]])) for i in range(40)]
+    texts += [(200 + i, " ".join([*made_up_words(i + 600, 20), changed if i else items[1][1]])) for i in range(40)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for kept, item_ids in ((texts, (0, 1)), (texts[:100], (0,))):
+        found = contamination.contaminated(documents(spark, kept), benchmark.where(F.col("item_id").isin(*item_ids))).collect()
+        assert {(r["doc_id"], r["item_id"]) for r in found} == {(100 + 100 * i + n, i) for i in item_ids for n in range(40)}
+
+
 def test_longest_common_subsequence():
     assert contamination.in_order(np.array([1, 2, 3, 4]), np.array([2, 9, 4, 1, 3])) == 2
     assert contamination.in_order(np.array([5, 5, 6]), np.array([5, 6, 5])) == 2
