@@ -11,6 +11,9 @@
 4. Each candidate is checked on the words themselves: enough of the item must
    appear in order (longest common subsequence), and so must its answer, the
    item's rarest words.
+
+Items longer than a passage are cut into overlapping passages.  Each is looked up
+and checked like an item of its own, and any of them is enough.
 """
 
 from __future__ import annotations
@@ -42,9 +45,10 @@ _WORD = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256
 
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items as word hashes, and their vocabulary (sorted hashes)."""
+    """Passages of benchmark items as word hashes, the item (row) and its id for each, and their vocabulary (sorted hashes)."""
 
     ids: list
+    rows: list[int]
     words: list[np.ndarray]
     vocabulary: np.ndarray
 
@@ -54,15 +58,22 @@ class Items:
         return np.where(self.vocabulary[at] == hashed, at, -1)
 
 
+def cut(own: np.ndarray) -> list[np.ndarray]:
+    """Passages of an item's words, at most ``STEP`` words apart: 95 words in a row always hold a whole one."""
+    more = max(len(own) - PASSAGE, 0)
+    return [own[at:at + PASSAGE] for at in np.linspace(0, more, -(-more // STEP) + 1).astype(int)]
+
+
 def _read_items(rows: list) -> Items | None:
     found = []
     for piece in words_of.slices(pa.array([r["text"] for r in rows], pa.string())):
         own = words_of.words(piece, _WORD)
         found += np.split(own.hash, own.bounds(piece.last - piece.first)[1:-1])
-    kept = [(r["item_id"], own) for r, own in zip(rows, found) if len(own)]
+    kept = [(r["item_id"], row, part) for row, (r, own) in enumerate(zip(rows, found)) if len(own) for part in cut(own)]
     if not kept:
         return None
-    return Items([i for i, _ in kept], [w for _, w in kept], np.unique(np.concatenate([w for _, w in kept])))
+    ids, numbers, words = map(list, zip(*kept))
+    return Items(ids, numbers, words, np.unique(np.concatenate(words)))
 
 
 def _passages(texts: pa.Array, items: Items) -> Iterator[tuple]:
@@ -199,16 +210,12 @@ def _words_nearby(step: np.ndarray, term: np.ndarray, owner: np.ndarray, reach:
 
 def _matches(docs: DataFrame, items: Items, rarity: np.ndarray, weight: np.ndarray, axes: np.ndarray) -> DataFrame:
     """(doc_id, item_id, similarity, overlap): checked candidates, the best one of each document and item."""
-    queries, owners = [], []
-    for number, own in enumerate(items.words):
-        # A long item is looked up by each of its passages.
-        for at in range(0, max(len(own) - STEP, 1), PASSAGE):
-            term, count = np.unique(items.terms(own[at:at + PASSAGE]), return_counts=True)
-            queries.append(((1 + np.log(count)) * weight[term]) @ axes[term])
-            owners.append(number)
+    queries = []
+    for own in items.words:
+        term, count = np.unique(items.terms(own), return_counts=True)
+        queries.append(((1 + np.log(count)) * weight[term]) @ axes[term])
     queries = np.array(queries, np.float32)
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
-    owners = np.array(owners)
     answers = []
     for own in items.words:
         different = np.unique(own)
@@ -248,7 +255,7 @@ def _matches(docs: DataFrame, items: Items, rarity: np.ndarray, weight: np.ndarr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best: dict[tuple[int, int], tuple[float, float]] = {}
+            best: dict[tuple[int, int], tuple[float, float, int]] = {}
             for piece, found, bounds, owner, first, step, term in _passages(batch.column(1), items):
                 if not len(step):
                     continue
@@ -260,12 +267,12 @@ def _matches(docs: DataFrame, items: Items, rarity: np.ndarray, weight: np.ndarr
                 cosine = rows @ queries.T
                 alike = cosine >= COSINE
                 for i, enough in by_words:
-                    alike[:, owners == i] = enough[:, None]
-                for passage, query in zip(*np.nonzero(alike & possible[:, owners])):
-                    number, doc = owners[query], owner[passage]
+                    alike[:, i] = enough
+                for passage, number in zip(*np.nonzero(alike & possible)):
+                    doc = owner[passage]
                     item, start = items.words[number], first[passage]
-                    key = (piece.first + int(doc), int(number))
-                    similar = float(cosine[passage, query])
+                    key = (piece.first + int(doc), items.rows[number])
+                    similar = float(cosine[passage, number])
                     if key in best and best[key][0] >= 1:
                         continue
                     near = found.hash[max(bounds[doc], start - len(item)):min(bounds[doc + 1], start + PASSAGE + len(item))]
@@ -273,11 +280,11 @@ def _matches(docs: DataFrame, items: Items, rarity: np.ndarray, weight: np.ndarr
                         continue
                     share = in_order(item, near) / len(item)
                     if share >= IN_ORDER:
-                        best[key] = max(best.get(key, (0, 0)), (share, similar))
+                        best[key] = max(best.get(key, (0, 0, 0)), (share, similar, items.ids[number]))
             rows = list(best)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array([r for r, _ in rows], pa.int64())),
-                pa.array([items.ids[i] for _, i in rows], pa.int64()),
+                pa.array([best[r][2] for r in rows], pa.int64()),
                 pa.array([min(1.0, best[r][1]) for r in rows], pa.float64()), pa.array([best[r][0] for r in rows], pa.float64()),
             ], ["doc_id", "item_id", "similarity", "overlap"])
 
@@ -289,7 +296,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns one row for each document and item that match: ``similarity`` is the
     latent cosine of the best passage (0 if all its words are common) and
-    ``overlap`` the share of the item's words found there in order.  ASCII letters count without case, and marks of
+    ``overlap`` the share of the item's words found there in order; for items of
+    more than ``PASSAGE`` words, both are those of the item's best passage.  ASCII letters count without case, and marks of
     punctuation do not count.  NULL, empty and wordless texts match nothing.  A
     benchmark larger than ``BLOCK_BYTES`` is handled in blocks.
     """

@@ -132,6 +132,15 @@ def test_benchmark_items_that_many_documents_quote_are_found(spark):
         assert {(r["doc_id"], r["item_id"]) for r in found} == {(100 + 100 * i + n, i) for i in item_ids for n in range(40)}
 
 
+def test_long_benchmark_items_are_found_whole_and_in_part(spark):
+    items = [(i, " ".join(made_up_words(3000 + i, 300 + 70 * i))) for i in range(12)]
+    texts = [(i, " ".join(made_up_words(i, 200))) for i in range(40)]
+    texts += [(100 + i, " ".join([*made_up_words(i + 50, 45), text])) for i, text in items]
+    texts += [(200 + i, " ".join([*made_up_words(i + 80, 45), *text.split()[110 + i:205 + i]])) for i, text in items]
+    found = contamination.contaminated(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(n + i, i) for n in (100, 200) for i in range(12)]
+
+
 def test_longest_common_subsequence():
     assert contamination.in_order(np.array([1, 2, 3, 4]), np.array([2, 9, 4, 1, 3])) == 2
     assert contamination.in_order(np.array([5, 5, 6]), np.array([5, 6, 5])) == 2
