@@ -147,6 +147,31 @@ def _typical_pairs(postings: DataFrame, percent: int) -> DataFrame:
         .select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct()
 
 
+def _block_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of each block of strays (``asks``) and each block of members that it meets, by ``group``.
+
+    A list of several blocks has a group for each pair (``i``, ``j``) of them, so a
+    group's size does not grow with the list.  Short lists share groups.
+    """
+    blocks = members.groupBy("list").agg(
+        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("members"),
+        F.ceil(F.sum(F.when(F.col("stray"), F.col("n"))) / BLOCK_SHINGLES).cast("int").alias("strays"),
+    )
+    sized = members.join(blocks, "list").join(sets, "doc").withColumn("long", F.col("members") > 1)
+    place = F.xxhash64("doc")
+    columns = ["list", "doc", "component", "stray", "hashes", "long"]
+    asking = sized.where("stray").select(
+        *columns, F.lit(True).alias("asks"), F.pmod(place, "strays").cast("int").alias("i"),
+        F.explode(F.sequence(F.lit(0), F.col("members") - 1)).alias("j"))
+    asked = sized.select(
+        *columns, F.lit(False).alias("asks"),
+        F.explode(F.sequence(F.lit(0), F.col("strays") - 1)).alias("i"), F.pmod(place, "members").cast("int").alias("j"))
+    total = members.agg(F.sum("n")).first()[0] or 0
+    shared = F.pmod(F.xxhash64("list"), F.lit(total // BLOCK_SHINGLES + 1))
+    return asking.unionByName(asked).withColumn("group", F.when(F.col("long"), F.xxhash64("list", "i", "j")).otherwise(shared)) \
+        .drop("long")
+
+
 def _open_links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between documents that share a posting list but not yet a component.
 
@@ -165,23 +190,6 @@ def _open_links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         .select("list", "doc", "n", "component", (F.col("component") != F.col("main")).alias("stray")).distinct(),
         "open-lists",
     )
-    blocks = members.groupBy("list").agg(
-        F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("members"),
-        F.ceil(F.sum(F.when(F.col("stray"), F.col("n"))) / BLOCK_SHINGLES).cast("int").alias("strays"),
-    )
-    sized = members.join(blocks, "list").join(sets, "doc")
-    place = F.xxhash64("doc")
-    columns = ["list", "doc", "component", "stray", "hashes"]
-    asking = sized.where("stray").select(
-        *columns, F.lit(True).alias("asks"), F.pmod(place, "strays").cast("int").alias("i"),
-        F.explode(F.sequence(F.lit(0), F.col("members") - 1)).alias("j"))
-    asked = sized.select(
-        *columns, F.lit(False).alias("asks"),
-        F.explode(F.sequence(F.lit(0), F.col("strays") - 1)).alias("i"), F.pmod(place, "members").cast("int").alias("j"))
-    # Many short lists share a group; a pair of blocks is its smallest unit.
-    total = members.agg(F.sum("n")).first()[0] or 0
-    rows = asking.unionByName(asked).withColumn(
-        "group", F.pmod(F.xxhash64("list", "i", "j"), F.lit(total // BLOCK_SHINGLES + 1)))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         links = []
@@ -206,7 +214,7 @@ def _open_links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 links += [(x, y) for y in doc[linked]]
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return rows.groupBy("group").applyInPandas(compare, "a long, b long")
+    return _block_pairs(members, sets).groupBy("group").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:

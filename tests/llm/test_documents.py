@@ -100,6 +100,19 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_long_lists_are_compared_in_groups_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1000)
+    # One list of 40 blocks, half of them strays, and 100 short lists.
+    members = spark.range(4100).selectExpr(
+        "if(id < 4000, -1, id) list", "id doc", "10L n", "id component", "id % 2 = 0 or id >= 4000 stray")
+    rows = near_duplicates._block_pairs(members, spark.range(4100).selectExpr("id doc", "cast('' as binary) hashes"))
+    pairs = rows.where("list = -1").groupBy("group").agg(F.countDistinct("i", "j").alias("pairs"), F.count("*").alias("rows")).collect()
+    assert len(pairs) == 40 * 20 and {r["pairs"] for r in pairs} == {1}
+    assert max(r["rows"] for r in pairs) < 400
+    met = rows.where("asks").select("list", "i", "j", "doc").join(rows.where("not asks").select("list", "i", "j"), ["list", "i", "j"])
+    assert met.count() == 2000 * 4000 + 100
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = near_duplicates.near_duplicates(documents(spark, ODD)).collect()
     assert len(rows) == len(ODD) and {r["component_id"] for r in rows} == {None, 90, 91, 92, 93, 94, 95}
