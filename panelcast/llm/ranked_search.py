@@ -96,22 +96,23 @@ def _maxima(table: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ItemTree:
-    """Items of one group: ``terms`` are its columns, ``levels`` its weight tables from single items to the root."""
+    """Items of one group.  ``terms`` are its columns; ``levels`` hold, from single items to the root, the
+    columns that each node uses and its greatest weights there."""
 
     ids: np.ndarray
     terms: np.ndarray
-    levels: list[np.ndarray]
+    levels: list[list[tuple[np.ndarray, np.ndarray]]]
 
     @classmethod
     def of(cls, ids: list[int], own: list[np.ndarray], weights: np.ndarray) -> ItemTree:
         terms = np.unique(np.concatenate(own))
-        table = np.zeros((len(ids), len(terms)))
-        for row, places in zip(table, own):
-            row[np.searchsorted(terms, places)] = weights[places]
-        levels = [table]
-        while len(levels[-1]) > 1:
-            levels.append(_maxima(levels[-1]))
-        return cls(np.array(ids), terms, levels)
+        level = [np.searchsorted(terms, np.sort(places)) for places in own]
+        levels = [level]
+        while len(level) > 1:
+            level = [np.unique(np.concatenate(level[at:at + FAN])) for at in range(0, len(level), FAN)]
+            levels.append(level)
+        # A term weighs the same in every item that has it.
+        return cls(np.array(ids), terms, [[(columns, weights[terms[columns]]) for columns in level] for level in levels])
 
 
 def item_trees(found: dict[int, np.ndarray], weights: np.ndarray) -> list[ItemTree]:
@@ -154,7 +155,8 @@ def _walk(tree: ItemTree, best: _Best, values: np.ndarray, docs: np.ndarray) ->
 
     def visit(item_level: int, item: int, doc_level: int, nodes: np.ndarray) -> None:
         # Product of the item node's greatest weights and each document node's greatest values.
-        bounds = levels[doc_level][nodes] @ tree.levels[item_level][item]
+        columns, weights = tree.levels[item_level][item]
+        bounds = levels[doc_level][np.ix_(nodes, columns)] @ weights
         if not item_level and not doc_level:
             best.add(item, bounds, docs[nodes])
             return
