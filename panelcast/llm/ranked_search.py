@@ -35,8 +35,8 @@ from panelcast.sources.tables import stage
 ITEM_BYTES = 8_000_000
 # Items and distinct terms of one item hierarchy, at most (a single item may have more terms).
 GROUP_ITEMS, GROUP_TERMS = 512, 16_384
-# Cells of the table of term values that a task works on at once.
-TABLE_CELLS = 4_000_000
+# Documents, and cells of their table of term values, that a task works on at once.
+DOCUMENTS, TABLE_CELLS = 1000, 1_000_000
 # Children of a node.
 FAN = 8
 
@@ -147,31 +147,34 @@ class _Best:
             self.scores[item, :len(order)], self.docs[item, :len(order)] = scores[order], docs[order]
 
 
+def _visit(tree: ItemTree, best: _Best, levels: list[np.ndarray], docs: np.ndarray,
+           item_level: int, item: int, doc_level: int, nodes: np.ndarray) -> None:
+    """Score an item node against document ``nodes``, without the pairs that cannot matter."""
+    # Product of the item node's greatest weights and each document node's greatest values.
+    columns, weights = tree.levels[item_level][item]
+    bounds = levels[doc_level][np.ix_(nodes, columns)] @ weights
+    if not item_level and not doc_level:
+        best.add(item, bounds, docs[nodes])
+        return
+    below = slice(item * FAN ** item_level, (item + 1) * FAN ** item_level)
+    nodes = nodes[(bounds > 0) & (bounds >= best.scores[below, -1].min())]
+    if not len(nodes):
+        return
+    if doc_level and doc_level >= item_level:
+        children = (nodes[:, None] * FAN + np.arange(FAN)).ravel()
+        children = children[children < len(levels[doc_level - 1])]
+        _visit(tree, best, levels, docs, item_level, item, doc_level - 1, children)
+    else:
+        for child in range(item * FAN, min((item + 1) * FAN, len(tree.levels[item_level - 1]))):
+            _visit(tree, best, levels, docs, item_level - 1, child, doc_level, nodes)
+
+
 def _walk(tree: ItemTree, best: _Best, values: np.ndarray, docs: np.ndarray) -> None:
-    """Score the documents (rows of ``values``) against the items, without the node pairs that cannot matter."""
+    """Score the documents (rows of ``values``) against all items of the tree."""
     levels = [values]
     while len(levels[-1]) > 1:
         levels.append(_maxima(levels[-1]))
-
-    def visit(item_level: int, item: int, doc_level: int, nodes: np.ndarray) -> None:
-        # Product of the item node's greatest weights and each document node's greatest values.
-        columns, weights = tree.levels[item_level][item]
-        bounds = levels[doc_level][np.ix_(nodes, columns)] @ weights
-        if not item_level and not doc_level:
-            best.add(item, bounds, docs[nodes])
-            return
-        below = slice(item * FAN ** item_level, (item + 1) * FAN ** item_level)
-        nodes = nodes[(bounds > 0) & (bounds >= best.scores[below, -1].min())]
-        if not len(nodes):
-            return
-        if doc_level and doc_level >= item_level:
-            children = (nodes[:, None] * FAN + np.arange(FAN)).ravel()
-            visit(item_level, item, doc_level - 1, children[children < len(levels[doc_level - 1])])
-        else:
-            for child in range(item * FAN, min((item + 1) * FAN, len(tree.levels[item_level - 1]))):
-                visit(item_level - 1, child, doc_level, nodes)
-
-    visit(len(tree.levels) - 1, 0, len(levels) - 1, np.zeros(1, int))
+    _visit(tree, best, levels, docs, len(tree.levels) - 1, 0, len(levels) - 1, np.zeros(1, int))
 
 
 def _search(vectors: DataFrame, trees: list[ItemTree], terms: int, documents: int, length: int, k: int) -> DataFrame:
@@ -185,16 +188,14 @@ def _search(vectors: DataFrame, trees: list[ItemTree], terms: int, documents: in
             column = np.full(terms, -1)
             column[tree.terms] = np.arange(len(tree.terms))
             columns.append(column)
-        for batch in batches:
+        for batch in (whole.slice(at, DOCUMENTS) for whole in batches for at in range(0, whole.num_rows, DOCUMENTS)):
             docs = batch.column(0).to_numpy(zero_copy_only=False)
             lengths = batch.column(1).to_numpy()
             limits = batch.column(2).offsets.to_numpy()
-            places = batch.column(2).values.to_numpy()
-            counts = batch.column(3).values.to_numpy().astype(np.int64)
+            places = batch.column(2).values.to_numpy()[limits[0]:limits[-1]]
+            counts = batch.column(3).values.to_numpy()[limits[0]:limits[-1]].astype(np.int64)
             m = 10 + 90 * lengths * documents // length
             owner = np.repeat(np.arange(len(docs)), np.diff(limits))
-            counts = counts[limits[0]:limits[-1]]
-            places = places[limits[0]:limits[-1]]
             values = 1_000_000_000 * counts // (1000 * counts + 8 * m[owner])
             for tree, best, column in zip(shared.value, kept, columns):
                 rows = max(FAN, TABLE_CELLS // len(tree.terms))
@@ -202,7 +203,7 @@ def _search(vectors: DataFrame, trees: list[ItemTree], terms: int, documents: in
                 for at in range(0, len(docs), rows):
                     part = slice(*np.searchsorted(owner, (at, at + rows)))
                     used = own[part] >= 0
-                    table = np.zeros((min(rows, len(docs) - at), len(tree.terms)))
+                    table = np.zeros((min(rows, len(docs) - at), len(tree.terms)), np.float32)
                     table[owner[part][used] - at, own[part][used]] = values[part][used]
                     # Documents whose values are alike stand together, which keeps the bounds tight.
                     order = np.lexsort((table.max(axis=1), table.argmax(axis=1)))
