@@ -24,11 +24,16 @@ from panelcast.sources.tables import stage
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """``row`` (all columns) and ``text``, so that columns an operator adds never replace the documents' own."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep texts in a language that the labelled documents hold; texts without letters go."""
-    found = identify_languages(docs, fit_languages(docs))
+    found = identify_languages(_wrapped(docs), fit_languages(docs))
     known = (F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(docs.columns)
+    return found.where(known).select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,10 +51,11 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind, as in ``[EMAIL]``; no document goes."""
-    clean = personal_data(docs).withColumn("text", F.col("masked_text"))
+    found = personal_data(_wrapped(docs))
+    new = {"text": F.col("masked_text")}
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+        new["n_chars"] = F.length("masked_text").cast(docs.schema["n_chars"].dataType)
+    return found.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -67,7 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``data_dir``."""
+    """Apply all stages to the ``documents`` table of ``data_dir``.
+
+    NULL, empty and letterless texts go in the first stage.  Of repeated rows, one
+    document's worth stays: rows that share the kept ``doc_id`` all stay.  An
+    empty table gives no sequences.  Further columns of ``documents`` pass
+    through all stages but the last, whatever their names.
+    """
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
     for name, function in STAGES:
         docs = stage(function(spark, docs, data_dir), name.replace(" ", "-"))

@@ -28,7 +28,6 @@ from panelcast.llm.sampling import chosen
 UNKNOWN = "und"
 GRAMS = (2, 3, 4)
 BITS = 15
-MAX_LANGUAGES = 1000
 
 _LETTERS = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
 
@@ -80,16 +79,26 @@ class LanguageModel:
         return labels, np.array(scores)
 
 
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Shared n-grams of every pair of packed presence vectors, unpacked a few columns at a time."""
+    total = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, left.shape[1], 128):
+        a, b = (np.unpackbits(side[:, at:at + 128], axis=1).astype(np.float32) for side in (left, right))
+        total += a @ b.T
+    return total
+
+
 def fit_languages(labelled: DataFrame, key: str = "doc_id", rows: int = 4800, landmarks: int = 800,
-                  ridge: float = 1e-4) -> LanguageModel:
+                  ridge: float = 1e-4, most: int = 1000) -> LanguageModel:
     """Fit on a sample of ``labelled`` (``key``, ``lang``, ``text``) with equal shares for all languages.
 
     ``rows`` bounds the sample and ``landmarks`` the part of it that texts are
-    compared with.  Rows without language or text are left out.  The tasks
-    return packed presence vectors, never texts.
+    compared with.  Rows without language or text are left out.  ``most`` bounds
+    the number of languages learned; with more in the labels, the most frequent
+    ones are learned.  The tasks return packed presence vectors, never texts.
     """
     usable = labelled.where("lang is not null and length(text) > 0")
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).collect()
     languages = sorted(r["lang"] for r in counts)
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 1), np.float32), np.zeros(1, np.float32))
@@ -107,22 +116,24 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", rows: int = 4800, la
     found = sorted(sample.mapInArrow(run, "place long, lang string, grams binary").collect())
     wanted = np.array([[r["lang"] == name for name in languages] for r in found], float)
 
-    def vectors(rows: list) -> np.ndarray:
-        own = np.unpackbits(np.frombuffer(b"".join(r["grams"] for r in rows), np.uint8)).reshape(len(rows), -1)
-        return own / np.sqrt(np.maximum(own.sum(axis=1, keepdims=True), 1)).astype(np.float32)
-
+    packed = np.frombuffer(b"".join(r["grams"] for r in found), np.uint8).reshape(len(found), -1)
+    scale = 1 / np.sqrt(np.maximum(np.bitwise_count(packed).sum(axis=1), 1))
     # Landmarks in turn from each language.
     turn = (np.cumsum(wanted, axis=0) * wanted).sum(axis=1)
-    marks = vectors([found[i] for i in np.argsort(turn, kind="stable")[:landmarks]])
-    values, axes = np.linalg.eigh((marks @ marks.T).astype(float))
+    chosen_marks = np.argsort(turn, kind="stable")[:landmarks]
+    marks = packed[chosen_marks]
+    kernel = _products(packed, marks) * scale[:, None] * scale[chosen_marks]
+    values, axes = np.linalg.eigh(kernel[chosen_marks])
     good = values > 1e-6 * values[-1]
     whiten = axes[:, good] / np.sqrt(values[good])
-    features = np.concatenate([vectors(found[at:at + 256]) @ marks.T for at in range(0, len(found), 256)]) @ whiten
+    features = kernel @ whiten
     centre, bias = features.mean(axis=0), wanted.mean(axis=0)
     centred = features - centre
     solved = np.linalg.solve(centred.T @ centred + ridge * len(found) * np.eye(good.sum()), centred.T @ (wanted - bias))
-    weights = marks.T @ (whiten @ solved)
-    return LanguageModel(languages, weights.astype(np.float32), (bias - centre @ solved).astype(np.float32))
+    shares = (scale[chosen_marks][:, None] * (whiten @ solved)).astype(np.float32)
+    weights = np.concatenate([
+        np.unpackbits(marks[:, at:at + 128], axis=1).astype(np.float32).T @ shares for at in range(0, marks.shape[1], 128)])
+    return LanguageModel(languages, weights, (bias - centre @ solved).astype(np.float32))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

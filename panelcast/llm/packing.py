@@ -107,24 +107,25 @@ def packed(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
 
     A piece longer than a sequence must have been cut before.  Sequence numbers
     are unique but not consecutive.  Pieces with equal keys are packed like any
-    others; no pieces give no sequences.
+    others; no pieces give no sequences.  Columns named ``sequence_id`` or
+    ``offset`` are replaced.
     """
     if capacity.attention is not None and capacity.attention < capacity.tokens**2:
         raise ValueError("a full sequence of one document must fit the attention capacity")
-    stored = stage(pieces, "pieces")
+    stored = stage(pieces.drop("sequence_id", "offset"), "pieces")
     groups = stored.count() // GROUP + 1
-    dealt = stored.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group")
     schema = T.StructType([
         *stored.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
-    def run(frame: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)
         bins, offsets = best_fit(frame["length"].to_numpy(), capacity)
-        frame["sequence_id"] = (int(frame["group"].iloc[0]) << 32) + bins
+        frame["sequence_id"] = (int(key[0]) << 32) + bins
         frame["offset"] = offsets
-        return frame.drop(columns="group")
+        return frame
 
-    return dealt.groupBy("group").applyInPandas(run, schema)
+    return stored.groupBy(group).applyInPandas(run, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: Capacity = Capacity()) -> DataFrame:

@@ -77,7 +77,9 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        # Leading zeros go first: a part can be longer than a number may be.
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             yield "ip", *m.span()
     for m in _CARD.finditer(text):
         if 12 <= m.end() - m.start() and 12 <= len(digits := re.sub("[ -]", "", m[0])) <= 19 and luhn(digits):

@@ -22,15 +22,16 @@ from panelcast.operators.ordering import global_position
 BITS = 4
 
 
-def _number(df: DataFrame, column: str) -> Column:
-    """An ordered number for any column: strings count by their first six bytes."""
+def _numbered(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add an ordered number for any column: the value itself, or for text the rank of its distinct value."""
     kind = df.schema[column].dataType
     if isinstance(kind, T.NumericType):
-        return F.nanvl(F.col(column).cast("double"), F.lit(None).cast("double"))
+        return df.withColumn(name, F.nanvl(F.col(column).cast("double"), F.lit(None).cast("double")))
     if isinstance(kind, (T.DateType, T.TimestampType)):
-        return F.col(column).cast("timestamp").cast("double")
-    start = F.rpad(F.hex(F.substring(F.encode(F.col(column).cast("string"), "UTF-8"), 1, 6)), 12, "0")
-    return F.conv(start, 16, 10).cast("double")
+        return df.withColumn(name, F.col(column).cast("timestamp").cast("double"))
+    values = df.select(F.col(column).alias("__value")).where("__value is not null").distinct()
+    ranks = global_position(values, [F.col("__value")], name).withColumn(name, F.col(name).cast("double"))
+    return df.join(ranks, F.col(column) == F.col("__value"), "left").drop("__value")
 
 
 def hilbert_index(df: DataFrame, levels: Sequence[str], bits: int = BITS, name: str = "curve") -> DataFrame:
@@ -70,10 +71,15 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], key: str, shards: i
 
     Shards are runs of the curve order, with row counts at most one apart.
     Each dimension's level cuts are quantiles over all rows; a NULL or NaN is
-    on the lowest level.  Rows in one cell are ordered by ``key``.  With fewer rows than
-    shards, some shards stay empty.
+    on the lowest level.  Text is ordered by its whole value.  Rows in one cell are
+    ordered by ``key``; rows that repeat a key stand next to each other in any
+    order.  With fewer rows than shards, some shards stay empty.  Columns named
+    ``shard`` or ``slot`` are replaced.
     """
-    numbers = df.withColumns({f"__number{i}": _number(df, c) for i, c in enumerate(dimensions)})
+    df = df.drop("shard", "slot")
+    numbers = df
+    for i, column in enumerate(dimensions):
+        numbers = _numbered(numbers, column, f"__number{i}")
     shares = [k / (1 << bits) for k in range(1, 1 << bits)]
     # 2**bits - 1 cut points for each dimension.
     cuts = numbers.agg(*[F.percentile_approx(f"__number{i}", shares, 10_000) for i in range(len(dimensions))]).first()

@@ -223,3 +223,30 @@ def test_toxicity_learns_insults_and_names_patterns(spark):
 
 def test_statistics_of_empty_texts():
     assert not quality.text_statistics(pa.array([None, ""], pa.string())).any()
+
+
+def test_addresses_with_very_long_parts():
+    # An IP address made up for the test, with thousands of leading zeros.
+    text = "0" * 5000 + "1.2.3.4 and " + "9" * 5000 + ".1.1.1"
+    assert [(s.kind, s.start, s.end) for s in personal_data.find_spans(text) if s.kind == "ip"] == [("ip", 0, 5007)]
+
+
+def test_pieces_keep_a_column_named_group(spark):
+    pieces = spark.range(10).selectExpr("id doc_id", "0 piece", "100L length", "'kept' as `group`", "1 as offset")
+    rows = packing.packed(pieces).collect()
+    assert {r["group"] for r in rows} == {"kept"} and len({r["sequence_id"] for r in rows}) == 1
+
+
+def test_shards_tell_values_with_a_long_common_beginning_apart(spark):
+    rows = spark.range(800).selectExpr("id", "concat('very_long_common_name_', id % 4) source")
+    shards = sharding.hilbert_shards(rows, ["source"], "id", 4).groupBy("shard").agg(F.countDistinct("source").alias("n")).collect()
+    assert {r["n"] for r in shards} == {1}
+
+
+def test_no_documents(spark):
+    none = documents(spark, [])
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert language.identify_languages(none, language.fit_languages(none)).isEmpty()
+    assert quality.score_quality(none, quality.fit_quality(none, labels)).isEmpty()
+    assert toxicity.score_toxicity(none, toxicity.fit_grammar(none, labels)).isEmpty()
+    assert personal_data.personal_data(none).isEmpty()
