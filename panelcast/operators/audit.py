@@ -223,3 +223,67 @@ SELECT act_symbol AS company_symbol, date, previous_loaded_at, loaded_at, previo
        CAST(datediff('day', date, CAST(loaded_at AS DATE)) AS INTEGER) AS days_after_period_end
 FROM k WHERE rn > 1 AND reported IS DISTINCT FROM previous_reported
 """
+
+
+def feed_load_days(feed: DataFrame, name: str, key: list[str], measures: list[str]) -> DataFrame:
+    """What one feed delivered on each UTC day of ``loaded_at``.
+
+    Rows are grouped by all columns first, so repeats collapse before the
+    shuffle.  A key is new on the first day that has it and resent on later ones.
+    """
+    # Microseconds since 1970, so the session time zone never shifts a day.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
+    empty = sum([(F.col(m).isNull() | F.isnan(F.col(m).cast("double"))).cast("long") for m in measures], F.lit(0))
+    dated = feed.withColumn("load_date", day)
+    distinct = dated.groupBy("load_date", *feed.columns).agg(F.count(F.lit(1)).alias("__n"))
+    unusable = F.col("act_symbol").isNull() | F.col("date").isNull()
+    rows = distinct.groupBy("load_date").agg(
+        F.sum("__n").alias("row_count"), F.sum(F.when(unusable, F.col("__n")).otherwise(0)).alias("unusable_rows"),
+        F.sum(F.col("__n") - 1).alias("repeat_rows"), F.sum(empty * F.col("__n")).alias("missing_values"))
+    complete = F.lit(True)
+    for c in key:
+        complete = complete & F.col(c).isNotNull()
+    days = dated.where(complete).select("load_date", *key).distinct()
+    first = days.groupBy(*key).agg(F.min("load_date").alias("load_date"))
+    # A day's resent keys are its distinct keys without the new ones.
+    news = first.groupBy("load_date").agg(F.count(F.lit(1)).alias("new_keys"))
+    keys = days.groupBy("load_date").agg(F.count(F.lit(1)).alias("__keys"))
+    new = F.coalesce("new_keys", F.lit(0))
+    return rows.join(keys, "load_date", "left").join(news, "load_date", "left").select(
+        F.lit(name).alias("feed"), "load_date", "row_count", "unusable_rows", "repeat_rows", "missing_values",
+        new.alias("new_keys"), (F.coalesce("__keys", F.lit(0)) - new).alias("resent_keys"))
+
+
+def feed_load_report(eps: DataFrame, income: DataFrame) -> DataFrame:
+    """Per feed and load day: rows, unusable rows, repeats, missing values, new and resent keys."""
+    income_measures = ["sales", "net_income", "average_shares", "income_from_continuing_operations"]
+    return feed_load_days(eps, "eps_history", ["act_symbol", "date"], ["reported", "estimate"]).unionByName(
+        feed_load_days(income, "income_statement", ["act_symbol", "date", "period"], income_measures))
+
+
+_LOAD_DAYS_SQL = """
+SELECT '{name}' AS feed, r.load_date, r.row_count, r.unusable_rows, r.row_count - d.n AS repeat_rows, r.missing_values,
+       coalesce(k.new_keys, 0) AS new_keys, coalesce(k.keys - k.new_keys, 0) AS resent_keys
+FROM (SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date, count(*) AS row_count,
+             count(*) FILTER (act_symbol IS NULL OR date IS NULL) AS unusable_rows, CAST(sum({missing}) AS BIGINT) AS missing_values
+      FROM {name} GROUP BY 1) r
+JOIN (SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date, count(*) AS n
+      FROM (SELECT DISTINCT * FROM {name}) GROUP BY 1) d USING (load_date)
+LEFT JOIN (
+  SELECT load_date, count(*) AS keys, count(*) FILTER (load_date = first_date) AS new_keys
+  FROM (SELECT DISTINCT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date, {key},
+               min(CAST(loaded_at AT TIME ZONE 'UTC' AS DATE)) OVER (PARTITION BY {key}) AS first_date
+        FROM {name} WHERE act_symbol IS NOT NULL AND date IS NOT NULL)
+  GROUP BY 1) k USING (load_date)
+"""
+
+
+def _missing_sql(columns: list[str]) -> str:
+    return " + ".join(f"CAST(({c} IS NULL OR isnan(CAST({c} AS DOUBLE))) AS INTEGER)" for c in columns)
+
+
+FEED_LOAD_REPORT_SQL = " UNION ALL ".join([
+    _LOAD_DAYS_SQL.format(name="eps_history", key="act_symbol, date", missing=_missing_sql(["reported", "estimate"])),
+    _LOAD_DAYS_SQL.format(name="income_statement", key="act_symbol, date, period", missing=_missing_sql(
+        ["sales", "net_income", "average_shares", "income_from_continuing_operations"])),
+])

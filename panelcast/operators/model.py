@@ -23,6 +23,8 @@ from panelcast.operators.ordering import global_position
 from panelcast.sources.tables import stage
 
 SPLIT_BUCKETS = 1 << 32
+# Training rows in one partition of a fit; a row takes a few bytes for each feature slot.
+ROWS_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
@@ -180,12 +182,12 @@ def fit_model(train_rows: DataFrame, params: GbtParams = GbtParams()) -> Pipelin
     a missing feature (which also removes rows without a label).
     """
     rows = train_rows.select(*[c for c in train_rows.columns if c != "split"])
-    # Every boosting level merges one histogram per input partition; more
-    # partitions than cores only adds merges.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    cached = rows.coalesce(cores).persist()
+    cached = rows.persist()
     try:
-        return _pipeline(params).fit(cached)
+        # Every boosting level merges one histogram per partition, so a small input
+        # gets one for each core; a large one gets as many as its rows need.
+        parts = max(rows.sparkSession.sparkContext.defaultParallelism, cached.count() // ROWS_PER_PARTITION)
+        return _pipeline(params).fit(cached.coalesce(parts))
     finally:
         cached.unpersist()
 
@@ -202,6 +204,28 @@ def tree_summary(model: PipelineModel) -> list[tuple[int, float, int, int]]:
             for i, (t, w) in enumerate(zip(gbt.trees, gbt.treeWeights))]
 
 
+LABEL_FEATURES = ["eps_growth", "eps_surprise"]
+
+
+def feature_importance(nodes: DataFrame) -> DataFrame:
+    """Share of each feature in the reduction of squared error over all splits of a stored tree model.
+
+    ``nodes`` is the model's stored node table: a split's gain is its reduction
+    for each row, ``rawCount`` the rows it divides.  All company slots count as one
+    feature, ``company``.  Features that no split uses have 0.
+    """
+    place = F.col("nodeData.split.featureIndex")
+    names = F.array(*[F.lit(c) for c in FEATURE_COLUMNS])
+    splits = nodes.where(place >= 0).select(
+        F.when(place < len(FEATURE_COLUMNS), F.get(names, place)).otherwise("company").alias("feature"),
+        (F.greatest(F.col("nodeData.gain"), F.lit(0.0)) * F.col("nodeData.rawCount")).alias("gain"))
+    every = nodes.sparkSession.createDataFrame([(c, 0.0) for c in (*FEATURE_COLUMNS, "company")], "feature string, gain double")
+    gains = stage(splits.unionByName(every).groupBy("feature").agg(F.sum("gain").alias("gain")), "split-gains")
+    total = gains.select(F.sum("gain")).scalar()
+    return gains.select("feature", F.coalesce(F.try_divide("gain", total), F.lit(0.0)).alias("importance"),
+                        F.col("feature").isin(LABEL_FEATURES).alias("uses_label"))
+
+
 def historical_predictions(model: PipelineModel, scoring_rows: DataFrame) -> DataFrame:
     """Score every usable panel row; ``difference`` is the rounded prediction minus the label."""
     scored = score_rows(model, scoring_rows)

@@ -153,6 +153,32 @@ def compare_companies(requests: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def comparison_history(requests: DataFrame, results: DataFrame) -> DataFrame:
+    """The requested metric of every requested company, one row for each calendar quarter with stored rows.
+
+    A quarter's value is that of its last row (greatest date, then greatest id),
+    NULLs kept.  Only requested companies' rows are aggregated; unknown
+    companies and empty slots give no rows.
+    """
+    order = F.struct(F.col(DATE), F.col("id"))
+    quarters = select_entities(results, requests.select(ENTITY)).groupBy(ENTITY, quarter_label(DATE).alias("quarter_label")).agg(
+        F.max(DATE).alias(DATE), *[F.max_by(F.col(m), order).alias(m) for m in METRICS])
+    value = F.coalesce(*[F.when(F.col("metric") == m, F.col(m).cast("double")) for m in METRICS])
+    return requests.select("request_id", "position", ENTITY, "metric").join(quarters, ENTITY).select(
+        "request_id", "position", "quarter_label", ENTITY, "metric", DATE, value.alias("value"))
+
+
+COMPARISON_HISTORY_SQL = """
+WITH q AS (
+  SELECT *, CAST(year(date) AS VARCHAR) || 'Q' || CAST(quarter(date) AS VARCHAR) AS quarter_label FROM eps_analysis
+  QUALIFY row_number() OVER (PARTITION BY company_symbol, year(date), quarter(date) ORDER BY date DESC, id DESC) = 1
+)
+SELECT r.request_id, r.position, q.quarter_label, r.company_symbol, r.metric, q.date,
+       CASE r.metric WHEN 'net_income' THEN CAST(q.net_income AS DOUBLE) WHEN 'average_shares' THEN q.average_shares
+                     WHEN 'income_from_continuing_operations' THEN q.income_from_continuing_operations END AS value
+FROM compare_requests r JOIN q USING (company_symbol)
+"""
+
 COMPARE_COMPANIES_SQL = """
 WITH last AS (
   SELECT * FROM eps_analysis

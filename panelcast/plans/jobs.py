@@ -3,21 +3,22 @@
 Every function takes ``(spark, data_dir)``, reads the tables it needs from
 ``data_dir`` (``<name>.parquet``) with declared schemas and returns a lazy
 DataFrame.  Jobs that store something write under the session's shared
-checkpoint folder (``spark.checkpoint.dir``), each call in a fresh subfolder.
+checkpoint folder (``spark.checkpoint.dir``).
 Jobs that score rows load the current model, which ``gbt_fit`` fits and stores;
 fitting 50 boosting rounds would dominate every one of them.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelcast.operators import audit, earnings, forecast, model as model_ops, views
 from panelcast.operators.panel import calendar_skeleton as skeleton_of
@@ -31,8 +32,6 @@ from panelcast.sources.tables import VersionedTable, stage, workspace_root
 # Load time used by the as-of job when none is given (UTC).
 DEFAULT_AS_OF = "2015-01-01T00:00:00Z"
 
-_MODEL_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
-
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one call of ``job`` under the shared checkpoint folder."""
@@ -77,25 +76,46 @@ def _index(spark, d):
     return model_ops.company_index(_training(spark, d))
 
 
-def _models(spark: SparkSession, data_dir: str) -> VersionedTable:
-    """The place that names the current model of ``data_dir``."""
-    name = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
-    return VersionedTable(spark, os.path.join(workspace_root(spark), "panelcast", "models", name), _MODEL_SCHEMA)
+def stored_place(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which ``job`` keeps its outputs for ``data_dir``, the same for every call."""
+    return os.path.join(workspace_root(spark), "panelcast", job, hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+
+
+def _model_place(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the model of the feeds as they are now: it is named by their files' paths, sizes and times."""
+    paths = [feeds.table_path(data_dir, name) for name in ("eps_history", "income_statement")]
+    # Only the listing is read, not the files.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    mark = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.count("path")).first()
+    return os.path.join(stored_place(spark, "models", data_dir), f"{mark[0] & (2**64 - 1):016x}-{mark[1]}")
+
+
+@functools.lru_cache(maxsize=4)
+def _loaded(application: str, path: str) -> PipelineModel:
+    return stores.load_model(path)
 
 
 def fit_current_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Fit on the training share of ``data_dir`` and make the result its current model."""
-    path = os.path.join(scratch_dir(spark, "model"), "model")
+    """Fit on the training share of ``data_dir`` and store the model, replacing the earlier one of the same feeds."""
+    place = _model_place(spark, data_dir)
     model = model_ops.fit_model(train_share(_training(spark, data_dir)))
-    stores.save_model(model, path)
-    _models(spark, data_dir).replace(spark.createDataFrame([(path,)], _MODEL_SCHEMA))
+    stores.save_model(model, os.path.join(place, "model"))
+    # Written last: a model without it was not saved whole.
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(os.path.join(place, "saved"))
+    _loaded.cache_clear()
     return model
 
 
 def fitted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The current model of ``data_dir``, as last stored by :func:`gbt_fit`; fitted first if there is none."""
-    stored = _models(spark, data_dir).read().first()
-    return stores.load_model(stored["path"]) if stored else fit_current_model(spark, data_dir)
+    """The stored model of the feeds in ``data_dir``; fitted first if there is none, or if the feeds have changed since."""
+    place = _model_place(spark, data_dir)
+    try:
+        spark.read.parquet(os.path.join(place, "saved"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        fit_current_model(spark, data_dir)
+    return _loaded(spark.sparkContext.applicationId, os.path.join(place, "model"))
 
 
 def _valid_scenarios(spark, d):
@@ -175,6 +195,10 @@ def restatement_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.restatement_log(_eps(spark, data_dir))
 
 
+def feed_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit.feed_load_report(_eps(spark, data_dir), _income(spark, data_dir))
+
+
 def approx_active_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.active_companies_by_year(_eps(spark, data_dir))
 
@@ -193,10 +217,13 @@ def calendar_skeleton(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the filled panel as Parquet, replacing the one in its folder, and return the stored rows."""
-    path = os.path.join(scratch_dir(spark, "filled_panel"), "panel")
-    stores.write_panel(_panel(spark, data_dir), path)
-    return stores.read_panel(spark, path)
+    """Store the filled panel, replacing the previous one of ``data_dir``, and return the stored rows.
+
+    The new panel takes over in one step; results that still read the previous one stay valid.
+    """
+    table = VersionedTable(spark, stored_place(spark, "filled_panel", data_dir), stores.PANEL_SCHEMA)
+    table.replace(stores.arranged_panel(_panel(spark, data_dir)))
+    return table.read()
 
 
 def fiscal_calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,6 +260,13 @@ def panel_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.read_panel(spark.newSession(), path)
 
 
+def panel_partition_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the filled panel and list its files with the companies that each one spans."""
+    path = os.path.join(scratch_dir(spark, "panel_layout"), "panel")
+    stores.write_panel(_panel(spark, data_dir), path)
+    return stores.panel_files(spark, path)
+
+
 # -- features -------------------------------------------------------------------------
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _training(spark, data_dir)
@@ -290,6 +324,12 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ops.holdout_evaluation(fitted_model(spark, data_dir), split)
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's share of what the fitted trees explain, from their stored nodes."""
+    model = fitted_model(spark, data_dir)
+    return model_ops.feature_importance(stores.model_nodes(spark, model, os.path.join(_model_place(spark, data_dir), "model")))
+
+
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model (replacing any earlier one), reload it in another session and score with both.
 
@@ -330,6 +370,20 @@ def what_if_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecasts(spark, data_dir)
 
 
+def next_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.next_year_forecast(fitted_model(spark, data_dir), _obs(spark, data_dir))
+
+
+def scenario_sensitivity(spark: SparkSession, data_dir: str, changes: tuple[int, ...] = (-10, 10)) -> DataFrame:
+    """Every submitted request forecast again with one measure at a time changed by ``changes`` percent."""
+    variants = stage(forecast.scenario_variants(feeds.scenario_inputs(spark, data_dir), list(changes)), "variants")
+    valid = forecast.complete_scenarios(variants)
+    obs = earnings.observations(_eps(spark, data_dir), _income(spark, data_dir), entities=valid.select("company_symbol"))
+    features = forecast.scenario_features(earnings.filled_panel(obs), valid)
+    forecasts = stage(forecast.what_if_forecast(fitted_model(spark, data_dir), features), "variant-forecasts")
+    return forecast.scenario_sensitivity(forecasts, variants)
+
+
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_timeline(_results(spark, data_dir), stage(_forecasts(spark, data_dir), "forecasts"))
 
@@ -346,9 +400,13 @@ def conform_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eps_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One daily refresh into a fresh folder; returns the result rows it appended."""
-    targets = RefreshTargets(root=scratch_dir(spark, "refresh"))
-    run = run_refresh(spark, _eps(spark, data_dir), _income(spark, data_dir), targets, run_id="daily")
+    """One daily refresh of ``data_dir``; returns the rows it scored.
+
+    Each call is a run of its own: it replaces the panel and the model of the
+    last one and appends the whole history to the same result table again.
+    """
+    targets = RefreshTargets(root=stored_place(spark, "refresh", data_dir))
+    run = run_refresh(spark, _eps(spark, data_dir), _income(spark, data_dir), targets, run_id=uuid.uuid4().hex)
     return read_batch(spark, run)
 
 
@@ -368,6 +426,10 @@ def compare_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.compare_companies(feeds.compare_requests(spark, data_dir), _results(spark, data_dir))
 
 
+def comparison_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.comparison_history(feeds.compare_requests(spark, data_dir), _results(spark, data_dir))
+
+
 def company_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.company_list(_results(spark, data_dir))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PANEL_SCHEMA = T.StructType([
@@ -26,20 +27,37 @@ PANEL_SCHEMA = T.StructType([
 ])
 
 
-def write_panel(panel: DataFrame, path: str) -> None:
-    """Replace the stored panel with ``panel``.
+def arranged_panel(panel: DataFrame) -> DataFrame:
+    """The panel in ranges of companies and dates, one for each file.
 
-    Files hold ranges of companies and dates, so a read of one company skips
-    most of them; a company with very many rows spans several.
+    A read of one company then skips most files; a company with very many rows spans several.
     """
-    (panel.repartitionByRange("company_symbol", "date").sortWithinPartitions("company_symbol", "date")
-     .write.mode("overwrite").parquet(path))
+    return panel.repartitionByRange("company_symbol", "date").sortWithinPartitions("company_symbol", "date")
+
+
+def write_panel(panel: DataFrame, path: str) -> None:
+    """Replace the stored panel with ``panel``, arranged by company and date."""
+    arranged_panel(panel).write.mode("overwrite").parquet(path)
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PANEL_SCHEMA).parquet(path)
 
 
+def panel_files(spark: SparkSession, path: str) -> DataFrame:
+    """The stored panel's files with their rows, bytes and range of companies."""
+    rows = read_panel(spark, path).select("company_symbol", "_metadata.file_name", "_metadata.file_size")
+    return rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("row_count"), F.first("file_size").alias("byte_size"),
+        F.min("company_symbol").alias("first_company"), F.max("company_symbol").alias("last_company"))
+
+
+def model_nodes(spark: SparkSession, model: PipelineModel, path: str) -> DataFrame:
+    """The node table of the stored ``model``'s last stage, a tree ensemble."""
+    last = len(model.stages) - 1
+    return spark.read.parquet(f"{path}/stages/{last}_{model.stages[last].uid}/data")
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Replace the stored model."""
     model.write().overwrite().save(path)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from panelcast.operators import views
+from panelcast.operators import earnings, views
 from panelcast.plans import jobs
 from panelcast.sources import feeds
 
@@ -39,7 +39,11 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", JOBS)
 def test_no_python_and_no_unpartitioned_window(spark, tiny_dir, name):
-    text = plan_text(getattr(jobs, name)(spark, tiny_dir))
+    if name == "filled_panel":
+        # The job returns the stored panel; the plan of interest is the one that builds it.
+        text = plan_text(earnings.filled_panel(jobs.observations(spark, tiny_dir)))
+    else:
+        text = plan_text(getattr(jobs, name)(spark, tiny_dir))
     assert not any(node in text for node in PYTHON_NODES)
     # A window without a partition spec would send every row to one task.
     windows = re.findall(r"\(\d+\) Window\n(?:.*\n)*?Arguments: (.*)\n", text)
