@@ -1,12 +1,13 @@
 """Toxicity by a weighted pattern grammar over clauses.
 
-A chain of small transducers reads the words of a clause and writes what the
-clause does with an insult or a threat: the first marks insults (a lexicon of
-words and word beginnings learned from labelled texts, each with a weight), the
-next threats, targets ("you", "they"), negations and reported speech.  Composed,
-they are one automaton whose state says which marks the clause has shown.  Its
-final state names the clause's pattern, such as an insult with a target or a
-threat inside reported speech.
+Every word of a clause belongs to a class: insult (a lexicon of words and word
+beginnings learned from labelled texts, each with a weight), threat, target
+("you", "they"), negation, reporting verb or other.  A chain of small
+finite-state transducers reads the classes in order.  The first turns insults
+and threats that closely follow a negation into denied ones, unless a new
+target stands between; the second turns those that closely follow a reporting
+verb into quoted ones; the last collects what is left and names the clause's
+pattern.  Composed, they are one transition table.
 
 A document's evidence is the combined weight of its clauses in each pattern.
 A logistic regression over the patterns turns that into a score, so how much
@@ -35,9 +36,11 @@ TARGETS = ("you your he him she her they them du dich dein ihr euch er ihn sie t
 NEGATIONS = "not no never don't isn't aren't nicht kein keine nie ne pas jamais ni nunca jamás".split()
 REPORTS = "said says wrote called quoted reported sagte sagt schrieb dit écrit dijo dice escribió".split()
 
-# Bits of the automaton's state.
-INSULT, THREAT, TARGET, NEGATED, REPORTED = 1, 2, 4, 8, 16
+# Word classes, and what the transducers write for covered insults and threats.
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, DENIED, QUOTED = range(8)
 PATTERNS = ("insult", "insult_target", "threat", "threat_target", "negated", "reported")
+# Words after a negation or a reporting verb that it still covers.
+NEGATION_REACH, REPORT_REACH = 3, 5
 
 _LETTERS = np.array([97 <= b <= 122 or b >= 128 or b == 39 for b in range(256)])
 _BREAKS = words_of.byte_class(b".,;:!?\n()\"")
@@ -47,27 +50,84 @@ SURE, SURPRISE = 0.9, 12.0
 # Beginnings of a word count from four bytes on; 0 stands for the whole word.
 _BEGINNINGS = (0, 4, 5, 6, 7, 8)
 _MARKS = {
-    words_of.word_hash(word): bit
-    for bit, members in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATED, NEGATIONS), (REPORTED, REPORTS))
+    words_of.word_hash(word): kind
+    for kind, members in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS))
     for word in members
 }
 _MARK_HASHES = np.array(sorted(_MARKS), np.uint64)
-_MARK_BITS = np.array([_MARKS[int(h)] for h in _MARK_HASHES])
+_MARK_CLASSES = np.array([_MARKS[int(h)] for h in _MARK_HASHES])
 
 
-def _pattern(state: int) -> int | None:
-    """Pattern that the automaton writes at the end of a clause."""
-    if not state & (INSULT | THREAT):
-        return None
-    if state & REPORTED:
-        return PATTERNS.index("reported")
-    if state & NEGATED:
-        return PATTERNS.index("negated")
-    kind = "insult" if state & INSULT else "threat"
-    return PATTERNS.index(f"{kind}_target" if state & TARGET else kind)
+@dataclass(frozen=True)
+class Transducer:
+    """Tables of the next state and the written symbol, by state and symbol read; reading starts in state 0."""
+
+    following: np.ndarray
+    written: np.ndarray
+
+    def then(self, other: Transducer) -> Transducer:
+        """One transducer that feeds what this one writes to ``other``."""
+        count = len(other.following)
+        own, theirs = np.divmod(np.arange(len(self.following) * count), count)
+        passed = self.written[own]
+        return Transducer(self.following[own] * count + other.following[theirs[:, None], passed], other.written[theirs[:, None], passed])
+
+    def read(self, symbols: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(final state of each clause, symbol written for each word); a clause is ``symbols[first:last]``.
+
+        All clauses are read at once, word by word.
+        """
+        order = np.argsort(first - last, kind="stable")
+        start, length = first[order], (last - first)[order]
+        state, out = np.zeros(len(first), int), symbols.copy()
+        for place in range(int(length[0]) if len(length) else 0):
+            going = int(np.searchsorted(-length, -place, "left"))
+            at = start[:going] + place
+            seen, now = symbols[at], state[:going]
+            out[at] = self.written[now, seen]
+            state[:going] = self.following[now, seen]
+        final = np.empty_like(state)
+        final[order] = state
+        return final, out
+
+
+def _scope(trigger: int, reach: int, written: int, end: int | None = None) -> Transducer:
+    """Insults and threats up to ``reach`` words after ``trigger`` become ``written``; ``end`` closes the scope early."""
+    state, symbol = np.indices((reach + 1, 8))
+    following = np.where(symbol == trigger, reach, np.maximum(state - 1, 0))
+    if end is not None:
+        following[symbol == end] = 0
+    return Transducer(following, np.where((state > 0) & ((symbol == INSULT) | (symbol == THREAT)), written, symbol))
+
+
+# States of the collector: the strongest symbol so far (in this order), doubled for whether a target was seen.
+_STRENGTH = (OTHER, DENIED, QUOTED, THREAT, INSULT)
 
 
-_FINAL = np.array([-1 if _pattern(state) is None else _pattern(state) for state in range(32)])
+def _collector() -> Transducer:
+    state, symbol = np.indices((2 * len(_STRENGTH), 8))
+    rank = np.array([_STRENGTH.index(s) if s in _STRENGTH else 0 for s in range(8)])[symbol]
+    return Transducer(2 * np.maximum(state // 2, rank) + ((state % 2 == 1) | (symbol == TARGET)), symbol)
+
+
+_SCOPES = _scope(NEGATION, NEGATION_REACH, DENIED, end=TARGET).then(_scope(REPORT, REPORT_REACH, QUOTED))
+_CLAUSES = _SCOPES.then(_collector())
+# Pattern of each collector state; -1 without insult or threat.
+_NAMES = np.array([-1, -1, *[PATTERNS.index(n) for n in ("negated", "negated", "reported", "reported", "threat", "threat_target",
+                                                        "insult", "insult_target")]])
+
+
+def _classes(found: words_of.Words) -> np.ndarray:
+    """Class of each word as far as the fixed lists know it."""
+    at = np.minimum(np.searchsorted(_MARK_HASHES, found.hash), len(_MARK_HASHES) - 1)
+    return np.where(_MARK_HASHES[at] == found.hash, _MARK_CLASSES[at], OTHER)
+
+
+def _clauses(piece: words_of.Slice, found: words_of.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Word ranges of the clauses; one ends at a mark of punctuation or with its document."""
+    breaks = np.concatenate(([0], np.cumsum(_BREAKS[piece.data])))[found.start] + found.doc
+    first = np.flatnonzero(np.diff(breaks, prepend=-1))
+    return first, np.append(first[1:], len(breaks)) if len(first) else first
 
 
 def _features(found: words_of.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -102,18 +162,17 @@ class Grammar:
                 at = np.minimum(np.searchsorted(self.lexicon, hashed), max(len(self.lexicon) - 1, 0))
                 hit = self.lexicon[at] == hashed if len(self.lexicon) else np.zeros(len(hashed), bool)
                 np.maximum.at(insult, word[hit], self.weights[at[hit]])
-            at = np.minimum(np.searchsorted(_MARK_HASHES, found.hash), len(_MARK_HASHES) - 1)
-            state = np.where(_MARK_HASHES[at] == found.hash, _MARK_BITS[at], 0) | np.where(insult > 0, INSULT, 0)
-            # A clause ends at a mark of punctuation or with its document.
-            breaks = np.concatenate(([0], np.cumsum(_BREAKS[piece.data])))[found.start] + found.doc
-            first = np.flatnonzero(np.concatenate(([True], breaks[1:] != breaks[:-1]))) if len(breaks) else []
+            classes = np.where(insult > 0, INSULT, _classes(found))
+            weight = np.where(insult > 0, insult, np.where(classes == THREAT, 0.5, 0))
             table = np.zeros((documents, len(PATTERNS)))
+            first, last = _clauses(piece, found)
             if len(first):
-                final = _FINAL[np.bitwise_or.reduceat(state, first)]
-                weight = np.maximum.reduceat(np.where(insult > 0, insult, np.where(state & THREAT, 0.5, 0)), first)
-                matched = final >= 0
+                heaviest = np.maximum.reduceat(weight, first)
+                matched = heaviest > 0
+                first, last, heaviest = first[matched], last[matched], heaviest[matched]
+                names = _NAMES[_CLAUSES.read(classes, first, last)[0] % len(_NAMES)]
                 # Independent evidence: 1 - product of (1 - weight).
-                np.add.at(table, (found.doc[first][matched], final[matched]), np.log1p(-np.minimum(weight[matched], 0.99)))
+                np.add.at(table, (found.doc[first], names), np.log1p(-np.minimum(heaviest, 0.99)))
             out.append(-np.expm1(table))
         return np.concatenate(out)
 
@@ -122,7 +181,11 @@ class Grammar:
 
 
 def _learn_lexicon(sample: DataFrame, entries: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words and beginnings that mark toxic texts: weight is how much surer they make the label."""
+    """Words and beginnings that mark toxic texts: weight is how much surer they make the label.
+
+    Words that would be denied or quoted as insults do not count, so an insult is
+    learned however often harmless texts deny or quote it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +195,12 @@ def _learn_lexicon(sample: DataFrame, entries: int) -> tuple[np.ndarray, np.ndar
                 found = words_of.words(piece, _LETTERS, lower=False)
                 own = label[row:row + piece.last - piece.first]
                 row += piece.last - piece.first
+                # Read every word that has no other class as an insult: what stays one is neither denied nor quoted.
+                classes = _classes(found)
+                classes[classes == OTHER] = INSULT
+                plain = _SCOPES.read(classes, *_clauses(piece, found))[1] == INSULT
                 for word, hashed in _features(found):
+                    word, hashed = word[plain[word]], hashed[plain[word]]
                     doc = found.doc[word]
                     order = np.lexsort((doc, hashed))
                     h, d = hashed[order], doc[order]

@@ -221,6 +221,21 @@ def test_toxicity_learns_insults_and_names_patterns(spark):
     assert scored[302]["patterns"] == ["negated"] and scored[300]["patterns"] == ["insult_target"] and scored[90]["patterns"] == []
 
 
+def test_negation_and_reports_cover_only_what_closely_follows():
+    # "zzgrump" stands for an insult.
+    lexicon = np.array([toxicity.words_of.word_hash("zzgrump")], np.uint64)
+    grammar = toxicity.Grammar(lexicon, np.array([0.9]), np.zeros(len(toxicity.PATTERNS)), 0.0)
+    cases = {
+        "You zzgrump": "insult_target", "you zzgrump do not belong here": "insult_target", "no you zzgrump": "insult_target",
+        "zzgrump": "insult", "you are not a zzgrump": "negated", "he said you zzgrump": "reported", "not here, zzgrump": "insult",
+        "he said that we all went there and zzgrump": "insult_target", "nothing": None, "": None, "I kill them": "threat_target",
+        "I never kill": "negated", "not a zzgrump but a zzgrump": "insult", "not a thing but a zzgrump": "insult",
+    }
+    evidence = grammar.evidence(pa.array([*cases, None]))
+    got = [toxicity.PATTERNS[row.argmax()] if row.any() else None for row in evidence]
+    assert got == [*cases.values(), None]
+
+
 def test_statistics_of_empty_texts():
     assert not quality.text_statistics(pa.array([None, ""], pa.string())).any()
 
