@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.earnings import latest_version
-from panelcast.operators.panel import DEFAULT_ROWS_PER_SEGMENT, entity_scan
+from panelcast.operators.panel import entity_scan
 
 FEEDS = ("eps_history", "income_statement")
 MAX_SYMBOL_LENGTH = 20
@@ -183,7 +183,7 @@ def active_companies_by_year(eps: DataFrame, relative_sd: float = 0.01) -> DataF
     )
 
 
-def restatement_log(eps: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+def restatement_log(eps: DataFrame) -> DataFrame:
     """Every load that changed a period's reported EPS, with the value it replaced.
 
     Loads of one (symbol, date) are ordered by ``loaded_at`` (ties by their
@@ -198,7 +198,7 @@ def restatement_log(eps: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_
     scanned = entity_scan(
         keyed, "__key", "loaded_at", tiebreak=["reported", "estimate"],
         lag={"previous_reported": "reported", "previous_loaded_at": "loaded_at"},
-        first_flag="__first", rows_per_segment=rows_per_segment,
+        first_flag="__first",
     )
     changed = scanned.where(~F.col("__first") & ~F.col("reported").eqNullSafe(F.col("previous_reported")))
     return changed.select(

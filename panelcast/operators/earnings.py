@@ -25,7 +25,6 @@ from panelcast.functions import (
     surprise,
 )
 from panelcast.operators.panel import (
-    DEFAULT_ROWS_PER_SEGMENT,
     calendar_skeleton,
     entity_scan,
     place_on_skeleton,
@@ -154,11 +153,11 @@ FROM e JOIN i ON e.act_symbol = i.act_symbol AND e.date = i.date
 """.format(eps_latest=EPS_LATEST_ORDER_SQL, income_latest=INCOME_LATEST_ORDER_SQL)
 
 
-def _lagged_observations(obs: DataFrame, rows_per_segment: int | None) -> DataFrame:
+def _lagged_observations(obs: DataFrame) -> DataFrame:
     lagged = entity_scan(
         obs, ENTITY, DATE, tiebreak=TIEBREAK,
         lag={"lag_eps": LABEL, "lag_netinc": "net_income"},
-        first_flag="__first", rows_per_segment=rows_per_segment,
+        first_flag="__first",
     )
     return lagged.select(
         "*",
@@ -190,13 +189,13 @@ def _date_features() -> list[F.Column]:
     ]
 
 
-def training_features(obs: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+def training_features(obs: DataFrame) -> DataFrame:
     """Lags, growth and surprise ratios over each company's observations, for training.
 
     Lags come from the previous observation however old, and are taken before
     any row is dropped, so a dropped row still serves as a predecessor.
     """
-    lagged = _lagged_observations(obs, rows_per_segment)
+    lagged = _lagged_observations(obs)
     kept = lagged.where(_drop_reason().isNull())
     return kept.select(
         *OBSERVATION_COLUMNS, "lag_eps", "lag_netinc", "eps_growth", "inc_growth", "eps_surprise",
@@ -204,9 +203,9 @@ def training_features(obs: DataFrame, rows_per_segment: int | None = DEFAULT_ROW
     )
 
 
-def training_row_drops(obs: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+def training_row_drops(obs: DataFrame) -> DataFrame:
     """Every observation that does not become a training row, with the first reason that applies."""
-    lagged = _lagged_observations(obs, rows_per_segment)
+    lagged = _lagged_observations(obs)
     return (
         lagged.select(ENTITY, DATE, LABEL, _drop_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
@@ -266,8 +265,7 @@ def _fill_spec() -> dict[str, str]:
     return fill
 
 
-def filled_panel(obs: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT,
-                 stage_input: bool = True) -> DataFrame:
+def filled_panel(obs: DataFrame, stage_input: bool = True) -> DataFrame:
     """Observations placed on the calendar skeleton with the measures carried forward.
 
     Each measure becomes the last non-null value at or before the row (NaN and
@@ -275,15 +273,13 @@ def filled_panel(obs: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_PER
     copy goes to ``reported_eps_filled``.
     """
     placed = _placed_rows(obs, stage_input)
-    scanned = entity_scan(placed, ENTITY, DATE, tiebreak=TIEBREAK, fill=_fill_spec(),
-                          rows_per_segment=rows_per_segment)
+    scanned = entity_scan(placed, ENTITY, DATE, tiebreak=TIEBREAK, fill=_fill_spec())
     return scanned.select(
         ENTITY, DATE, LABEL, *[F.col(f"__f_{m}").alias(m) for m in MEASURES], "reported_eps_filled",
     )
 
 
-def panel_features(obs: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT,
-                   stage_input: bool = True) -> DataFrame:
+def panel_features(obs: DataFrame, stage_input: bool = True) -> DataFrame:
     """Filled panel and its scoring features from observations, in one ordered scan.
 
     Equivalent to ``scoring_features(filled_panel(obs))`` but the fills and the
@@ -293,7 +289,6 @@ def panel_features(obs: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_P
     scanned = entity_scan(
         placed, ENTITY, DATE, tiebreak=TIEBREAK, fill=_fill_spec(),
         lag_filled={"__lag_eps": "reported_eps_filled", "__lag_ni": "__f_net_income"},
-        rows_per_segment=rows_per_segment,
     )
     panel = scanned.select(
         ENTITY, DATE, LABEL, *[F.col(f"__f_{m}").alias(m) for m in MEASURES], "reported_eps_filled",
@@ -351,8 +346,7 @@ WINDOW w AS (PARTITION BY company_symbol ORDER BY {order}
 """.format(obs=OBSERVATIONS_SQL, skel=CALENDAR_SKELETON_SQL, order=OBS_ORDER_SQL)
 
 
-def scoring_features(panel: DataFrame, rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT,
-                     stage_input: bool = True) -> DataFrame:
+def scoring_features(panel: DataFrame) -> DataFrame:
     """Model inputs for every row of a (stored) filled panel; no row is dropped.
 
     ``lag_eps`` and ``lag_netinc`` are the previous row's filled values, or the
@@ -364,7 +358,6 @@ def scoring_features(panel: DataFrame, rows_per_segment: int | None = DEFAULT_RO
     lagged = entity_scan(
         panel, ENTITY, DATE, tiebreak=SCORING_TIEBREAK,
         lag={"__lag_eps": "reported_eps_filled", "__lag_ni": "net_income"},
-        rows_per_segment=rows_per_segment, stage_input=stage_input,
     )
     return _scoring_columns(lagged)
 

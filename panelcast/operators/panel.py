@@ -4,23 +4,20 @@ The central piece is :func:`entity_scan`, which computes "previous row" and
 "last non-null value so far" per entity in date order.  A plain
 ``Window.partitionBy(entity)`` puts every row of an entity into one task, so a
 single hot entity (one company holding a third of all rows) would serialise
-the whole job.  ``entity_scan`` instead cuts each entity's timeline into
-time segments sized by its row count:
-
-1. a per-entity ``groupBy`` (partial aggregation, skew-safe) counts rows and
-   finds the date range; entities above ``rows_per_segment`` rows ("hot",
-   at most ``rows / rows_per_segment`` of them) get
-   ``ceil(rows / rows_per_segment)`` equal-width date segments, all others one;
-2. for the hot entities, a per-(entity, segment) ``groupBy`` records each
-   segment's last row and last non-null values; a window over that small
-   summary (a few rows per entity) turns them into the values carried into
-   each segment;
-3. the rows are joined to their carry-in (a broadcast of that bounded table)
-   and a window partitioned by (entity, segment) finishes the scan locally.
-
-A segment never splits a date, so rows with equal dates stay together.  The
-result equals the plain window on every row; ties between rows with equal
-dates are broken by the caller's tie-break columns so that every run orders
+the whole job.  ``entity_scan`` scans segments of similar size instead:
+
+1. The rows are sorted by entity and date over range partitions and written
+   once.  Each partition is a segment; a large entity spans several, even if
+   all its rows have one date.
+2. An aggregation finds each entity's last values in each segment.  Where an
+   entity goes on in a later segment, they are carried there as two extra rows
+   ahead of the segment's own.  An entity that spans n segments has n - 1 such
+   pairs, so all together they are fewer than the segments.
+3. One window over (segment, entity) then finishes the scan, and the extra rows
+   are dropped.
+
+The result equals the plain window on every row.  Ties between rows with equal
+dates are broken by the caller's tie-break columns, so that every run orders
 them the same way.
 """
 
@@ -28,53 +25,55 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions import build_date
 from panelcast.sources.tables import stage
 
-# Rows per time segment in entity scans.  Entities below this size are
-# scanned by one window task; larger ones are split by date.
-DEFAULT_ROWS_PER_SEGMENT = 500_000
+_PLACE = "__place"
+_SEGMENT = "__segment"
+# Places of the carried rows, ahead of all others.
+_LAST_KNOWN, _LAST_ROW = -2, -1
 
-_SEG = "__seg"
-_E = "__seg_entity"
+
+def _sorted_segments(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The stored rows with their segment and their place in the order of all rows."""
+    # Rows that are equal in every order column are interchangeable, so chance may spread them.
+    keys = [F.col(c).asc_nulls_first() for c in [*order, "__spread"]]
+    placed = (
+        df.withColumn("__spread", F.rand(1)).repartitionByRange(*keys).sortWithinPartitions(*keys)
+        .drop("__spread").withColumn(_PLACE, F.monotonically_increasing_id())
+    )
+    # The upper bits of a place are the number of its partition.
+    return stage(placed, "scan").withColumn(_SEGMENT, F.shiftright(_PLACE, 33))
 
 
-def _hot_entities(df: DataFrame, entity: str, date: str, rows_per_segment: int) -> DataFrame | None:
-    """Entities with more than ``rows_per_segment`` rows: their row count and day range, or None.
+def _carried_rows(rows: DataFrame, entity: str, known: set[str], last: set[str]) -> DataFrame:
+    """Two rows for each segment in which an entity goes on.
 
-    There are at most ``rows / rows_per_segment`` such entities, so the list is
-    small by construction; it is collected once (which also decides the plan)
-    and broadcast back as a literal table.
+    The first holds the last non-null values of the ``known`` columns in all
+    earlier segments, the second the ``last`` columns of the row just before.
     """
-    # Segments follow the order column's calendar day (dates, or timestamps cut to their day).
-    day = F.unix_date(F.col(date).cast("date"))
-    stats = (
-        df.groupBy(F.col(entity).alias(_E))
-        .agg(F.count(F.lit(1)).alias("__n"), F.min(day).alias("__lo"), F.max(day).alias("__hi"))
-        .where(F.col("__n") > rows_per_segment)
+    ends = rows.groupBy(entity, _SEGMENT).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(_PLACE))).alias(f"__known_{c}") for c in sorted(known)],
+        *[F.max_by(c, _PLACE).alias(f"__last_{c}") for c in sorted(last)],
     )
-    rows = stats.collect()
-    if not rows:
-        return None
-    hot = df.sparkSession.createDataFrame(rows, stats.schema)
-    return hot.select(_E, F.ceil(F.col("__n") / F.lit(rows_per_segment)).alias("__k"), "__lo", "__hi")
-
-
-def _segmented(df: DataFrame, entity: str, date: str, hot: DataFrame | None) -> DataFrame:
-    """Add the segment number of each row: 0 for entities that fit one segment."""
-    if hot is None:
-        return df.withColumn(_SEG, F.lit(0).cast("long")).withColumn("__k", F.lit(None).cast("long"))
-    day = F.unix_date(F.col(date).cast("date"))
-    joined = df.join(F.broadcast(hot), F.col(entity).eqNullSafe(F.col(_E)), "left")
-    seg = (
-        F.when(F.col("__k").isNull(), F.lit(0))
-        .when(day.isNull(), F.lit(-1))
-        .otherwise(F.floor((day - F.col("__lo")) * F.col("__k") / (F.col("__hi") - F.col("__lo") + 1)))
-    ).cast("long")
-    return joined.withColumn(_SEG, seg).drop(_E, "__lo", "__hi")
+    by_entity = Window.partitionBy(entity).orderBy(_SEGMENT)
+    so_far = by_entity.rowsBetween(Window.unboundedPreceding, 0)
+    carried = ends.select(
+        entity, F.lead(_SEGMENT).over(by_entity).alias(_SEGMENT),
+        *[F.last(f"__known_{c}", ignorenulls=True).over(so_far).alias(f"__known_{c}") for c in sorted(known)],
+        *[f"__last_{c}" for c in sorted(last)],
+    ).where(F.col(_SEGMENT).isNotNull())
+    both = carried.withColumn(_PLACE, F.explode(F.array(F.lit(_LAST_KNOWN).cast("long"), F.lit(_LAST_ROW).cast("long"))))
+    values = []
+    for c in sorted(known | last):
+        value = F.when(F.col(_PLACE) == _LAST_KNOWN, F.col(f"__known_{c}")) if c in known else F.lit(None)
+        if c in last:
+            value = F.when(F.col(_PLACE) == _LAST_ROW, F.col(f"__last_{c}")).otherwise(value)
+        values.append(value.alias(c))
+    return both.select(entity, _SEGMENT, _PLACE, *values)
 
 
 def entity_scan(
@@ -87,8 +86,6 @@ def entity_scan(
     lag: Mapping[str, str] | None = None,
     lag_filled: Mapping[str, str] | None = None,
     first_flag: str | None = None,
-    rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT,
-    stage_input: bool = True,
 ) -> DataFrame:
     """Ordered per-entity scan: forward fills and lags in date order.
 
@@ -102,100 +99,37 @@ def entity_scan(
     ``first_flag`` names a boolean column that is true on each entity's first row.
 
     Rows are ordered by ``date`` then ``tiebreak`` (ascending, NULLs first).
-    ``rows_per_segment=None`` runs the plain single-window plan.  Otherwise one
-    aggregation lists the hot entities (more than ``rows_per_segment`` rows);
-    with none, the plain plan is used, as it gives the same rows with fewer
-    stages, and with some, only the hot entities' rows are summarised.  The
-    input is read up to three times (hot list, summary, scan), so with
-    ``stage_input`` it is written once to the shared checkpoint folder and all
-    reads use that copy; pass ``stage_input=False`` for an input that is
-    already a stored table.
+    The input is evaluated when the function is called and written once to the
+    shared checkpoint folder.  Spark's own partition settings size the segments.
     """
-    fill = dict(fill or {})
-    lag = dict(lag or {})
-    lag_filled = dict(lag_filled or {})
-    order = [date, *tiebreak]
-    hot = None
-    if rows_per_segment is not None:
-        if stage_input:
-            df = stage(df, "scan")
-        hot = _hot_entities(df, entity, date, rows_per_segment)
-    sdf = _segmented(df, entity, date, hot)
-
-    carry_fill = {out: None for out in fill}
-    carry_lag = {out: None for out in lag}
-    prev_seg = None
-    if hot is not None:
-        # Only rows of hot entities are summarised: the others are one segment each.
-        ordkey = F.struct(*[F.col(c) for c in order])
-        aggs = [F.count(F.lit(1)).alias("__cnt")]
-        for out, src in fill.items():
-            aggs.append(F.max_by(F.col(src), F.when(F.col(src).isNotNull(), ordkey)).alias(f"__sf_{out}"))
-        for out, src in lag.items():
-            aggs.append(F.max_by(F.col(src), ordkey).alias(f"__sl_{out}"))
-        summary = (sdf.where(F.col("__k").isNotNull())
-                   .groupBy(F.col(entity).alias(_E), F.col(_SEG).alias("__cs")).agg(*aggs))
-        ws = Window.partitionBy(_E).orderBy("__cs")
-        before = ws.rowsBetween(Window.unboundedPreceding, -1)
-        carry_cols = [F.col(_E), F.col("__cs"), F.lag(F.lit(True)).over(ws).alias("__cprev")]
-        for out in fill:
-            carry_cols.append(F.last(f"__sf_{out}", ignorenulls=True).over(before).alias(f"__cf_{out}"))
-        for out in lag:
-            carry_cols.append(F.lag(f"__sl_{out}").over(ws).alias(f"__cl_{out}"))
-        # One row per segment of a hot entity: bounded like the hot list itself.
-        carry = F.broadcast(summary.select(*carry_cols))
-        cond = F.col(entity).eqNullSafe(F.col(_E)) & (F.col(_SEG) == F.col("__cs"))
-        sdf = sdf.join(carry, cond, "left").drop(_E, "__cs")
-        carry_fill = {out: F.col(f"__cf_{out}") for out in fill}
-        carry_lag = {out: F.col(f"__cl_{out}") for out in lag}
-        prev_seg = F.col("__cprev")
-    sdf = sdf.drop("__k")
-
-    w = Window.partitionBy(entity, _SEG).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    first_in_seg = F.lag(F.lit(True)).over(w).isNull()
-
-    cols: list[Column] = []
-    for out, src in fill.items():
-        local = F.last(F.col(src), ignorenulls=True).over(upto)
-        cols.append((local if carry_fill[out] is None else F.coalesce(local, carry_fill[out])).alias(out))
-    for out, src in lag.items():
-        local = F.lag(F.col(src)).over(w)
-        if carry_lag[out] is not None:
-            local = F.when(first_in_seg, carry_lag[out]).otherwise(local)
-        cols.append(local.alias(out))
+    fill, lag, lag_filled = dict(fill or {}), dict(lag or {}), dict(lag_filled or {})
+    rows = _sorted_segments(df, [entity, date, *tiebreak])
+    carried = _carried_rows(rows, entity, set(fill.values()), set(lag.values()))
+
+    in_order = Window.partitionBy(_SEGMENT, entity).orderBy(_PLACE)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    new = {out: F.last(source, ignorenulls=True).over(so_far) for out, source in fill.items()}
+    new |= {out: F.lag(source).over(in_order) for out, source in lag.items()}
     if first_flag:
-        flag = first_in_seg if prev_seg is None else (first_in_seg & prev_seg.isNull())
-        cols.append(flag.alias(first_flag))
-    keep = [c for c in sdf.columns if c not in fill and c not in lag and c != first_flag]
-    out_df = sdf.select(*[F.col(c) for c in keep], *cols)
-
+        new[first_flag] = F.lag(F.lit(True)).over(in_order).isNull()
+    kept = [c for c in df.columns if c not in new]
+    scanned = rows.unionByName(carried, allowMissingColumns=True).select(
+        *kept, _SEGMENT, _PLACE, *[value.alias(out) for out, value in new.items()])
     if lag_filled:
-        lf_cols = []
-        for out, filled in lag_filled.items():
-            local = F.lag(F.col(filled)).over(w)
-            if carry_fill.get(filled) is not None:
-                local = F.coalesce(local, carry_fill[filled])
-            lf_cols.append(local.alias(out))
-        out_df = out_df.select("*", *lf_cols)
-
-    helper = [c for c in out_df.columns if c.startswith("__c") or c == _SEG]
-    return out_df.drop(*helper)
+        scanned = scanned.select("*", *[F.lag(filled).over(in_order).alias(out) for out, filled in lag_filled.items()])
+    return scanned.where(F.col(_PLACE) >= 0).drop(_SEGMENT, _PLACE)
 
 
-def forward_fill(df: DataFrame, entity: str, date: str, cols: Sequence[str], tiebreak: Sequence[str] = (),
-                 rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+def forward_fill(df: DataFrame, entity: str, date: str, cols: Sequence[str], tiebreak: Sequence[str] = ()) -> DataFrame:
     """Replace each column by its last non-null value at or before the row, per entity in date order."""
-    filled = entity_scan(df, entity, date, tiebreak=tiebreak, fill={f"__ff_{c}": c for c in cols},
-                         rows_per_segment=rows_per_segment)
+    filled = entity_scan(df, entity, date, tiebreak=tiebreak, fill={f"__ff_{c}": c for c in cols})
     return filled.select(*[F.col(f"__ff_{c}").alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def lag_values(df: DataFrame, entity: str, date: str, cols: Sequence[str], tiebreak: Sequence[str] = (),
-               suffix: str = "_lag", rows_per_segment: int | None = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+               suffix: str = "_lag") -> DataFrame:
     """Add ``<col><suffix>``: the previous row's value per entity in date order, however old."""
-    return entity_scan(df, entity, date, tiebreak=tiebreak, lag={f"{c}{suffix}": c for c in cols},
-                       rows_per_segment=rows_per_segment)
+    return entity_scan(df, entity, date, tiebreak=tiebreak, lag={f"{c}{suffix}": c for c in cols})
 
 
 def entity_span(df: DataFrame, entity: str = "company_symbol", date: str = "date") -> DataFrame:

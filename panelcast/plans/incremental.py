@@ -70,7 +70,7 @@ def refresh_companies(eps: DataFrame, income: DataFrame, since: str, model: Pipe
     """
     changed = stage(changed_companies(eps, income, since), "changed-companies")
     panel = stage(earnings.filled_panel(earnings.observations(eps, income, entities=changed)), "changed-panel")
-    scored = stage(model_ops.historical_predictions(model, earnings.scoring_features(panel, stage_input=False)), "changed-scores")
+    scored = stage(model_ops.historical_predictions(model, earnings.scoring_features(panel)), "changed-scores")
     if panel.isEmpty():
         return scored
 

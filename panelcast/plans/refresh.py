@@ -130,7 +130,7 @@ def run_refresh(
         panel = stores.read_panel(spark, panel_path)
         # The panel is already a stored table: no need to stage it again.
         scored = model_ops.historical_predictions(
-            stores.load_model(model_path), earnings.scoring_features(panel, stage_input=False))
+            stores.load_model(model_path), earnings.scoring_features(panel))
         scored.select(*RESULT_VALUE_COLUMNS).write.mode("overwrite").parquet(batch_path)
 
     for step, write in (("observations", store_observations), ("panel", store_panel), ("model", fit), ("batch", score)):

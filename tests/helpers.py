@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import math
 
@@ -51,3 +52,17 @@ def approx(a, b, tol=1e-4):
     if a is None or b is None:
         return a is None and b is None
     return abs(a - b) <= tol
+
+
+@contextlib.contextmanager
+def partitions(spark, count):
+    """Shuffle into exactly ``count`` partitions, so that small data spans as many segments."""
+    settings = {"spark.sql.shuffle.partitions": str(count), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -1,4 +1,4 @@
-"""Generic panel operators: the segmented scan equals the single-window plan exactly."""
+"""Generic panel operators: the scan over segments equals plain windows exactly."""
 
 import datetime as dt
 import random
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.operators.ordering import global_position
-from panelcast.operators.panel import calendar_skeleton, entity_scan, place_on_skeleton
-from tests.helpers import bag
+from panelcast.operators.panel import _sorted_segments, calendar_skeleton, entity_scan, place_on_skeleton
+from tests.helpers import bag, partitions
 
 SCHEMA = T.StructType([
     T.StructField("k", T.StringType()),
@@ -35,27 +35,40 @@ def random_rows(seed, n=600):
     return rows
 
 
-@pytest.mark.parametrize("seed,segment_rows", [(1, 3), (2, 17), (3, 64), (4, 1000)])
-def test_segmented_scan_equals_plain_window(spark, seed, segment_rows):
+@pytest.mark.parametrize("seed,segments", [(1, 200), (2, 37), (3, 8), (4, 1)])
+def test_scan_equals_plain_windows(spark, seed, segments):
     df = spark.createDataFrame(random_rows(seed), SCHEMA)
-    kwargs = dict(tiebreak=["a", "b"], fill={"fa": "a", "fb": "b"}, lag={"la": "a", "lb": "b"},
-                  lag_filled={"lfa": "fa"}, first_flag="first")
-    plain = entity_scan(df, "k", "t", rows_per_segment=None, **kwargs)
-    split = entity_scan(df, "k", "t", rows_per_segment=segment_rows, **kwargs)
-    assert bag(split) == bag(plain)
+    with partitions(spark, segments):
+        got = entity_scan(df, "k", "t", tiebreak=["a", "b"], fill={"fa": "a", "fb": "b"}, lag={"la": "a", "lb": "b"},
+                          lag_filled={"lfa": "fa"}, first_flag="first")
+    w = Window.partitionBy("k").orderBy(*[F.col(c).asc_nulls_first() for c in ("t", "a", "b")])
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    expected = df.select(
+        "*", F.last("a", ignorenulls=True).over(so_far).alias("fa"), F.last("b", ignorenulls=True).over(so_far).alias("fb"),
+        F.lag("a").over(w).alias("la"), F.lag("b").over(w).alias("lb"), (F.row_number().over(w) == 1).alias("first"),
+    ).withColumn("lfa", F.lag("fa").over(w))
+    assert bag(got, expected.columns) == bag(expected)
 
 
-def test_scan_matches_window_functions(spark):
-    df = spark.createDataFrame(random_rows(7, 200), SCHEMA)
-    w = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), F.col("a").asc_nulls_first(),
-                                        F.col("b").asc_nulls_first())
-    expected = df.select(
-        "k", "t", "a", "b",
-        F.last("a", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("fa"),
-        F.lag("b").over(w).alias("lb"),
-    )
-    got = entity_scan(df, "k", "t", tiebreak=["a", "b"], fill={"fa": "a"}, lag={"lb": "b"}, rows_per_segment=5)
-    assert bag(got, ["k", "t", "a", "b", "fa", "lb"]) == bag(expected)
+@pytest.mark.parametrize("value", [None, 1.5])
+def test_one_entity_on_one_date_is_split(spark, value):
+    # The rows are made up: every row is the same, or they differ in one measure only.
+    df = spark.range(4000).select(
+        F.lit("HOT").alias("k"), F.lit(dt.date(2020, 3, 31)).alias("t"),
+        F.lit(value).cast("double").alias("a") if value else F.col("id").cast("double").alias("a"),
+        F.lit(1).cast("long").alias("b"))
+    with partitions(spark, 8):
+        rows = _sorted_segments(df, ["k", "t", "a", "b"])
+        sizes = [r["count"] for r in rows.groupBy("__segment").count().collect()]
+        got = entity_scan(df, "k", "t", tiebreak=["a", "b"], lag={"la": "a"}, first_flag="first")
+    assert len(sizes) > 4 and max(sizes) < 2000
+    assert got.where("first").count() == 1 and got.where("la is null").count() == 1
+    assert got.count() == 4000
+
+
+def test_scan_of_an_empty_table(spark):
+    got = entity_scan(spark.createDataFrame([], SCHEMA), "k", "t", fill={"fa": "a"}, lag={"lb": "b"}, first_flag="first")
+    assert got.columns == ["k", "t", "a", "b", "fa", "lb", "first"] and got.count() == 0
 
 
 def test_skeleton_is_years_times_reported_days(spark):
@@ -101,17 +114,19 @@ def test_global_position_is_contiguous_and_ordered(spark):
     assert [v for _, v in pairs] == sorted((v for _, v in pairs), reverse=True)
 
 
-def test_pipelines_with_forced_segments_equal_plain(spark, tiny_dir):
+def test_features_do_not_depend_on_the_segments(spark, tiny_dir):
     from panelcast.operators import earnings
     from panelcast.plans import jobs
     obs = jobs.observations(spark, tiny_dir)
-    assert bag(earnings.training_features(obs, rows_per_segment=4)) == \
-        bag(earnings.training_features(obs, rows_per_segment=None))
-    assert bag(earnings.panel_features(obs, rows_per_segment=6)) == \
-        bag(earnings.panel_features(obs, rows_per_segment=None))
     panel = earnings.filled_panel(obs)
-    assert bag(earnings.scoring_features(panel, rows_per_segment=3)) == \
-        bag(earnings.scoring_features(panel, rows_per_segment=None))
+
+    def results():
+        return [bag(earnings.training_features(obs)), bag(earnings.panel_features(obs)), bag(earnings.scoring_features(panel))]
+
+    with partitions(spark, 1):
+        whole = results()
+    with partitions(spark, 24):
+        assert results() == whole
 
 
 def test_wrappers_match_the_scan(spark):

@@ -90,9 +90,10 @@ def test_key_audit_counts_versions_with_nan_equal(spark):
 
 
 def test_restatement_log_segmented_equals_plain(spark, odd_dir):
-    from tests.helpers import bag
+    from tests.helpers import bag, partitions
     eps = feeds.eps_history(spark, odd_dir)
-    plain = audit.restatement_log(eps, rows_per_segment=None)
-    split = audit.restatement_log(eps, rows_per_segment=2)
-    assert plain.count() > 0
-    assert bag(split) == bag(plain)
+    with partitions(spark, 1):
+        whole = bag(audit.restatement_log(eps))
+    with partitions(spark, 24):
+        split = bag(audit.restatement_log(eps))
+    assert whole and split == whole
