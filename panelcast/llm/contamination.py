@@ -39,6 +39,8 @@ IN_ORDER = 0.7
 ANSWER_WORDS, ANSWER = 5, 0.6
 # Benchmark text handled in one pass over the documents.
 BLOCK_BYTES = 500_000
+# Steps compared with all items at once, so that memory does not grow with the length of a text.
+BLOCK_STEPS = 4096
 
 _WORD = np.array([48 <= b <= 57 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 
@@ -76,11 +78,13 @@ def _read_items(rows: list) -> Items | None:
     return Items(ids, numbers, words, np.unique(np.concatenate(words)))
 
 
-def _passages(texts: pa.Array, items: Items) -> Iterator[tuple]:
-    """For each slice: its words, their ranges by document, and (passage, term) of every vocabulary word.
+def _passages(texts: pa.Array, items: Items, margin: int = 0) -> Iterator[tuple]:
+    """For each block of steps: all words around, their ranges by document, and (step, term) of every vocabulary word.
 
     Passage ``p`` holds the words of steps ``p`` and ``p + 1``; a step never
-    spans two documents.  Also yields each step's first word and document.
+    spans two documents.  Also yields each step's document and first word, and
+    which steps are the block's own: up to ``margin`` more on either side belong
+    to its neighbours.
     """
     for piece in words_of.slices(texts):
         found = words_of.words(piece, _WORD)
@@ -92,7 +96,12 @@ def _passages(texts: pa.Array, items: Items) -> Iterator[tuple]:
         owner = np.repeat(np.arange(len(steps)), steps)
         first = bounds[owner] + (np.arange(offset[-1]) - offset[owner]) * STEP
         term = items.terms(found.hash)
-        yield piece, found, bounds, owner, first, step[term >= 0], term[term >= 0]
+        step, term = step[term >= 0], term[term >= 0]
+        for low in range(0, len(owner), BLOCK_STEPS):
+            start, high = max(low - margin, 0), min(low + BLOCK_STEPS, len(owner))
+            block = slice(start, high + margin)
+            held = slice(*np.searchsorted(step, [start, high + margin]))
+            yield piece, found, bounds, owner[block], first[block], step[held] - start, term[held], slice(low - start, high - start)
 
 
 def _weighted_steps(step: np.ndarray, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,13 +112,12 @@ def _weighted_steps(step: np.ndarray, term: np.ndarray, weight: np.ndarray) -> t
     return step, term, ((1 + np.log(count)) * weight[term]).astype(np.float32)
 
 
-def _sums(group: np.ndarray, rows: np.ndarray, groups: int) -> np.ndarray:
-    """Sums of ``rows`` by ascending ``group`` number; zero for groups without rows."""
-    out = np.zeros((groups, rows.shape[1]), np.float32)
+def _add_sums(total: np.ndarray, group: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Add the sums of ``rows`` by ascending ``group`` number to the rows of ``total``."""
     if len(group):
         first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-        out[group[first]] = np.add.reduceat(rows, first, axis=0)
-    return out
+        total[group[first]] += np.add.reduceat(rows, first, axis=0)
+    return total
 
 
 def _with_next(rows: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -126,7 +134,7 @@ def _term_weights(docs: DataFrame, items: Items) -> tuple[np.ndarray, np.ndarray
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = np.zeros(size, np.int64), 0
         for batch in batches:
-            for _, _, _, owner, _, step, term in _passages(batch.column(1), items):
+            for _, _, _, owner, _, step, term, _ in _passages(batch.column(1), items):
                 held += np.bincount(np.unique(step * size + term) % size, minlength=size)
                 total += len(owner)
         seen = np.flatnonzero(held)
@@ -155,15 +163,16 @@ def _directions(docs: DataFrame, items: Items, weight: np.ndarray) -> np.ndarray
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, rank), np.float32)
         for batch in batches:
-            for _, _, _, owner, _, step, term in _passages(batch.column(1), items):
+            for _, _, _, owner, _, step, term, own in _passages(batch.column(1), items, margin=2):
                 step, term, value = _weighted_steps(step, term, weight)
                 if not len(step):
                     continue
-                rows = _with_next(_sums(step, value[:, None] * random[term], len(owner)), owner)
+                rows = _with_next(_add_sums(np.zeros((len(owner), rank), np.float32), step, value[:, None] * random[term]), owner)
                 # A step belongs to its own passage and to the one before.
                 rows = _with_next(rows[::-1], owner[::-1])[::-1]
-                order = np.argsort(term, kind="stable")
-                total += _sums(term[order], value[order, None] * rows[step[order]], size)
+                inside = np.flatnonzero((step >= own.start) & (step < own.stop))
+                order = inside[np.argsort(term[inside], kind="stable")]
+                _add_sums(total, term[order], value[order, None] * rows[step[order]])
         seen = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(seen), *[pa.array(c) for c in np.ascontiguousarray(total[seen].T)]], ["term", *names])
@@ -256,19 +265,21 @@ def _matches(docs: DataFrame, items: Items, rarity: np.ndarray, weight: np.ndarr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, float, int]] = {}
-            for piece, found, bounds, owner, first, step, term in _passages(batch.column(1), items):
+            for piece, found, bounds, owner, first, step, term, own in _passages(batch.column(1), items, margin=max(reach + 1, 2)):
                 if not len(step):
                     continue
                 possible = answered(step, term, owner) >= needed
                 by_words = list(worded(step, term, owner)) if common else []
                 step, term, value = _weighted_steps(step, term, weight)
-                rows = _with_next(_sums(step, value[:, None] * axes[term], len(owner)), owner)
+                rows = _add_sums(np.zeros((len(owner), axes.shape[1]), np.float32), step, value[:, None] * axes[term])
+                rows = _with_next(rows, owner)
                 rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
                 cosine = rows @ queries.T
                 alike = cosine >= COSINE
                 for i, enough in by_words:
                     alike[:, i] = enough
-                for passage, number in zip(*np.nonzero(alike & possible)):
+                for passage, number in zip(*np.nonzero((alike & possible)[own])):
+                    passage += own.start
                     doc = owner[passage]
                     item, start = items.words[number], first[passage]
                     key = (piece.first + int(doc), items.rows[number])

@@ -154,6 +154,20 @@ def test_long_benchmark_items_are_found_whole_and_in_part(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(n + i, i) for n in (100, 200) for i in range(12)]
 
 
+def test_benchmark_items_at_block_limits_of_a_long_text_are_found(spark):
+    items = [(i, " ".join(made_up_words(4000 + i, 40))) for i in range(13)]
+    block = contamination.BLOCK_STEPS * contamination.STEP
+    words = made_up_words(9, 2 * block + 5000)
+    for i, text in items[:12]:
+        # Six items stand around each of the two limits, and the last item stands nowhere.
+        at = (1 + i % 2) * block + 90 * (i // 2 - 3) + 7 * i
+        words[at:at + 40] = text.split()
+    docs = documents(spark, [(1, " ".join(words)), *((10 + i, " ".join(made_up_words(i, 60))) for i in range(40))])
+    found = contamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(1, i) for i in range(12)]
+    assert all(r["overlap"] == 1 for r in found)
+
+
 def test_longest_common_subsequence():
     assert contamination.in_order(np.array([1, 2, 3, 4]), np.array([2, 9, 4, 1, 3])) == 2
     assert contamination.in_order(np.array([5, 5, 6]), np.array([5, 6, 5])) == 2
