@@ -151,6 +151,17 @@ def usable_sql(columns: list[str] | None = None) -> str:
     )
 
 
+def tree_regressor(params: GbtParams, label: str) -> GBTRegressor:
+    """Boosted trees with the given settings over the column ``features``."""
+    return GBTRegressor(
+        labelCol=label, featuresCol="features", maxIter=params.max_iter, maxDepth=params.max_depth,
+        stepSize=params.step_size, maxBins=params.max_bins, subsamplingRate=params.subsampling_rate,
+        minInstancesPerNode=params.min_instances_per_node, minInfoGain=params.min_info_gain,
+        featureSubsetStrategy=params.feature_subset_strategy, seed=params.seed, lossType="squared",
+        impurity="variance",
+    )
+
+
 def _pipeline(params: GbtParams) -> Pipeline:
     indexer = StringIndexer(inputCol=ENTITY, outputCol="company_idx", handleInvalid="keep",
                             stringOrderType="frequencyDesc")
@@ -161,13 +172,7 @@ def _pipeline(params: GbtParams) -> Pipeline:
                                 handleInvalid="skip")
     if not params.company_block:
         assembler = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features", handleInvalid="skip")
-    gbt = GBTRegressor(
-        labelCol=LABEL, featuresCol="features", maxIter=params.max_iter, maxDepth=params.max_depth,
-        stepSize=params.step_size, maxBins=params.max_bins, subsamplingRate=params.subsampling_rate,
-        minInstancesPerNode=params.min_instances_per_node, minInfoGain=params.min_info_gain,
-        featureSubsetStrategy=params.feature_subset_strategy, seed=params.seed, lossType="squared",
-        impurity="variance",
-    )
+    gbt = tree_regressor(params, LABEL)
     if not params.company_block:
         return Pipeline(stages=[assembler, gbt])
     return Pipeline(stages=[indexer, encoder, assembler, gbt])
@@ -181,13 +186,17 @@ def fit_model(train_rows: DataFrame, params: GbtParams = GbtParams()) -> Pipelin
     The indexer counts every training row; the assembler then drops rows with
     a missing feature (which also removes rows without a label).
     """
-    rows = train_rows.select(*[c for c in train_rows.columns if c != "split"])
+    return fit_pipeline(_pipeline(params), train_rows.select(*[c for c in train_rows.columns if c != "split"]))
+
+
+def fit_pipeline(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """Fit on ``rows``, which are kept in memory or on disk until the fit ends."""
     cached = rows.persist()
     try:
         # Every boosting level merges one histogram per partition, so a small input
         # gets one for each core; a large one gets as many as its rows need.
         parts = max(rows.sparkSession.sparkContext.defaultParallelism, cached.count() // ROWS_PER_PARTITION)
-        return _pipeline(params).fit(cached.coalesce(parts))
+        return pipeline.fit(cached.coalesce(parts))
     finally:
         cached.unpersist()
 

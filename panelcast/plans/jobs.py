@@ -20,7 +20,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import audit, earnings, forecast, model as model_ops, views
+from panelcast.operators import audit, earnings, forecast, model as model_ops, track_record, views
 from panelcast.operators.panel import calendar_skeleton as skeleton_of
 from panelcast.operators.panel import entity_span, place_on_skeleton
 from panelcast.operators.panel import reporting_days as reporting_days_of
@@ -203,6 +203,27 @@ def approx_active_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.active_companies_by_year(_eps(spark, data_dir))
 
 
+# -- company records --------------------------------------------------------------------
+def _latest_reports(spark, d):
+    return earnings.latest_version(current.eps_current_rows(_eps(spark, d)), current.EPS_KEY)
+
+
+def trailing_year_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month totals and their growth, so that seasonal companies can be compared."""
+    return track_record.trailing_year_results(current_observations(spark, data_dir))
+
+
+def surprise_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably each company beats the analysts' estimate, and how long its current run has lasted."""
+    return track_record.surprise_record(_latest_reports(spark, data_dir))
+
+
+def quarters_from_annual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing quarterly statements derived from annual ones, beside the EPS reports that the feed join drops."""
+    statements = earnings.latest_version(current.income_current_rows(_income(spark, data_dir)), current.INCOME_KEY)
+    return track_record.quarters_from_annual(_latest_reports(spark, data_dir), statements)
+
+
 # -- panel ----------------------------------------------------------------------------
 def company_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity_span(_obs(spark, data_dir))
