@@ -103,6 +103,7 @@ def test_median_error_is_exact(spark):
     assert promotion.median_error(forecasts(rows)) == (3, 2.0)
     assert promotion.median_error(forecasts([*rows, (0.0, 3.0)])) == (4, 2.5)
     assert promotion.median_error(forecasts(rows[3:])) == (0, None)
+    assert promotion.median_error(forecasts([(1.0, 1.26)])) == promotion.median_error(forecasts([(9.0, 9.26)]))
 
 
 def test_the_better_model_is_in_service(spark, tables, tmp_path):
