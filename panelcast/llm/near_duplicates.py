@@ -15,7 +15,13 @@ at least ``percent`` percent of their union.  The steps:
    joins large groups of near copies without listing their pairs.  Afterwards,
    only documents still in different components are compared with each other,
    in blocks of bounded size.
-5. Every proposed link is confirmed on the full shingle sets.
+5. Both comparisons first count the coordinates in which two signatures
+   collide.  Full shingle sets are fetched only for documents with a partner
+   that reaches ``AGREEING``, and confirm every link.
+
+The signatures decide only which sets are compared.  Two documents at exactly
+75% fall short of ``AGREEING`` about once in 25 million, and more similar ones
+far more rarely.
 """
 
 from __future__ import annotations
@@ -34,10 +40,10 @@ from panelcast.llm import text as words_of
 from panelcast.llm.components import components
 from panelcast.sources.tables import stage
 
-COORDINATES = 64
-# A link at 75% agrees in 48 coordinates on average; fewer than 34 happens about once in 20,000 links.
-AGREEING = 34
-# Shingles of all documents in one block of a posting list, 8 bytes each.
+COORDINATES = 96
+# A link at 75% agrees in 72 coordinates on average.
+AGREEING = 48
+# Shingles (or coordinates) of all documents in one block of a posting list, 8 bytes each.
 BLOCK_SHINGLES = 1_000_000
 
 _random = np.random.default_rng(75)
@@ -113,6 +119,16 @@ def _sizes_fit(a: str, b: str, percent: int):
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _colliding(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signatures agree in enough coordinates."""
+    same = F.filter(F.zip_with("left", "right", lambda x, y: x == y), lambda equal: equal)
+    return (
+        pairs.join(classes.select(F.col("doc_id").alias("a"), F.col("coordinates").alias("left")), "a")
+        .join(classes.select(F.col("doc_id").alias("b"), F.col("coordinates").alias("right")), "b")
+        .where(F.size(same) >= AGREEING).select("a", "b")
+    )
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets overlap enough."""
 
@@ -172,43 +188,83 @@ def _block_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
         .drop("long")
 
 
-def _open_links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between documents that share a posting list but not yet a component.
+class _Pool:
+    """The values of many documents in one sorted array, to count what each shares with another document."""
+
+    def __init__(self, values: list[np.ndarray]):
+        self.sizes = np.array([len(v) for v in values], np.int64)
+        pool = np.concatenate(values) if values else np.zeros(0, np.uint64)
+        order = np.argsort(pool, kind="stable")
+        self._pool, self._owner = pool[order], np.repeat(np.arange(len(values)), self.sizes)[order]
+
+    def shared(self, wanted: np.ndarray) -> np.ndarray:
+        first, last = np.searchsorted(self._pool, wanted, "left"), np.searchsorted(self._pool, wanted, "right")
+        count = last - first
+        at = np.repeat(first - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
+        return np.bincount(self._owner[at], minlength=len(self.sizes))
+
+
+def _open_members(postings: DataFrame) -> DataFrame:
+    """(list, doc, n, component, stray): documents that share a posting list but not yet a component.
 
-    Lists with the same most typical member are merged.  In each, the members
-    outside that member's component ("strays") are compared with all members of
-    other components, on the full sets.  One link for each stray and component
-    is enough to join them, so no group ever lists all its pairs.  Long lists
-    are cut into blocks of strays and blocks of members that meet pairwise.
+    Lists with the same most typical member are merged; "strays" are the
+    members outside that member's component.
     """
     top = postings.groupBy("key").agg(
         F.max(F.struct("weight", "doc", "component")).alias("top"),
         F.min("component").alias("low"), F.max("component").alias("high"),
     ).where("low < high").select("key", F.col("top.doc").alias("list"), F.col("top.component").alias("main"))
-    members = stage(
-        postings.join(top, "key")
-        .select("list", "doc", "n", "component", (F.col("component") != F.col("main")).alias("stray")).distinct(),
-        "open-lists",
-    )
+    return postings.join(top, "key") \
+        .select("list", "doc", "n", "component", (F.col("component") != F.col("main")).alias("stray")).distinct()
+
+
+def _with_partners(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members whose signature agrees enough with one of another component in their list."""
+    places = np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)
+
+    def posted(coordinates: np.ndarray) -> np.ndarray:
+        return np.asarray(coordinates, np.int32).view(np.uint32).astype(np.uint64) | places
+
+    def count(frame: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for (name, _, _), unit in frame.groupby(["list", "i", "j"], sort=False):
+            others = unit[~unit["asks"]]
+            doc, component = others["doc"].to_numpy(), others["component"].to_numpy()
+            pool, met = _Pool([posted(v) for v in others["hashes"]]), np.zeros(len(others), bool)
+            for x, own, coordinates in unit.loc[unit["asks"], ["doc", "component", "hashes"]].itertuples(index=False):
+                partners = (pool.shared(posted(coordinates)) >= AGREEING) & (component != own)
+                if partners.any():
+                    met |= partners
+                    found.append((name, x))
+            found += [(name, y) for y in doc[met]]
+        return pd.DataFrame(found, columns=["list", "doc"], dtype="int64")
+
+    signed = classes.select(F.col("doc_id").alias("doc"), F.col("coordinates").alias("hashes"))
+    met = _block_pairs(members.withColumn("n", F.lit(COORDINATES)), signed).groupBy("group") \
+        .applyInPandas(count, "list long, doc long")
+    return members.join(met.distinct(), ["list", "doc"], "left_semi")
+
+
+def _open_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one list that are in different components, on the full sets.
+
+    Each stray is compared with all members of other components.  One link for
+    each stray and component is enough to join them, so no group ever lists all
+    its pairs.  Long lists are cut into blocks of strays and blocks of members
+    that meet pairwise.
+    """
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         links = []
         for _, unit in frame.groupby(["list", "i", "j"], sort=False):
             others = unit[~unit["asks"]]
             doc, component, stray = (others[c].to_numpy() for c in ("doc", "component", "stray"))
-            hashes = [np.frombuffer(h, np.uint64) for h in others["hashes"]]
-            sizes = np.array([len(h) for h in hashes])
-            pool = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-            order = np.argsort(pool, kind="stable")
-            pool, owner = pool[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+            pool = _Pool([np.frombuffer(h, np.uint64) for h in others["hashes"]])
             for x, own, packed in unit.loc[unit["asks"], ["doc", "component", "hashes"]].itertuples(index=False):
                 wanted = np.frombuffer(packed, np.uint64)
-                first, last = np.searchsorted(pool, wanted, "left"), np.searchsorted(pool, wanted, "right")
-                count = last - first
-                at = np.repeat(first - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
-                shared = np.bincount(owner[at], minlength=len(sizes))
+                shared = pool.shared(wanted)
                 # Two strays meet twice; the smaller one asks.
-                linked = (100 * shared >= percent * (sizes + len(wanted) - shared)) & (component != own)
+                linked = (100 * shared >= percent * (pool.sizes + len(wanted) - shared)) & (component != own)
                 linked = np.flatnonzero(linked & (~stray | (doc > x)))
                 linked = linked[np.unique(component[linked], return_index=True)[1]]
                 links += [(x, y) for y in doc[linked]]
@@ -242,9 +298,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     hashes = _hashed_sets(docs.join(posted, "doc_id", "left_semi"), words)
     sets = stage(hashes, "shingle-sets")
 
-    links = stage(_confirmed(_typical_pairs(postings, percent), sets, percent), "links")
+    links = stage(_confirmed(_colliding(_typical_pairs(postings, percent), classes), sets, percent), "links")
     labels = components(links)
-    more = stage(_open_links(_labelled(postings, labels), sets, percent), "open-links")
+    members = stage(_open_members(_labelled(postings, labels)), "open-lists")
+    partnered = stage(_with_partners(members, classes), "partnered")
+    more = stage(_open_links(partnered, sets, percent), "open-links")
     if not more.isEmpty():
         labels = components(links.unionByName(more))
 
