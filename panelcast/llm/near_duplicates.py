@@ -172,8 +172,10 @@ def _block_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     blocks = members.groupBy("list").agg(
         F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("members"),
         F.ceil(F.sum(F.when(F.col("stray"), F.col("n"))) / BLOCK_SHINGLES).cast("int").alias("strays"),
-    )
-    sized = members.join(blocks, "list").join(sets, "doc").withColumn("long", F.col("members") > 1)
+    ).where("members > 1")
+    # Few lists are long, so a list's members need not come together to learn its blocks.
+    sized = members.join(blocks, "list", "left").join(sets, "doc") \
+        .withColumn("long", F.col("members").isNotNull()).fillna(1, ["members", "strays"])
     place = F.xxhash64("doc")
     columns = ["list", "doc", "component", "stray", "hashes", "long"]
     asking = sized.where("stray").select(
