@@ -30,3 +30,17 @@ def test_trees_equal_those_of_the_dense_trainer(spark, monkeypatch, rows_per_par
     pairs = zip(model.transform(features).collect(), dense.transform(features).collect())
     assert all(abs(ours["prediction"] - theirs["prediction"]) < 1e-6 for ours, theirs in pairs)
     rows.unpersist()
+
+
+def test_rows_of_one_partition_grow_all_trees_in_one_job(spark):
+    rows = spark.createDataFrame(ROWS, "a double, b double, slot double, label double").coalesce(1)
+    cuts = [boosting.thresholds([row[i] for row in ROWS], 31) for i in (0, 1)]
+    blocks = boosting.as_blocks(rows.withColumn("slot", rows.slot.cast("int")).sortWithinPartitions("slot"), cuts)
+    context = spark.sparkContext
+    context.setJobGroup("one-block", "")
+    try:
+        trees = boosting.boost(blocks, boosting.Settings(5, 3, 0.1, 32, 1, 0.0))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(trees) == 5
+    assert len(context.statusTracker().getJobIdsForGroup("one-block")) == 1
