@@ -80,9 +80,28 @@ def income_current_stream(spark: SparkSession, source: str, table_root: str, che
                                 checkpoint, files_per_batch)
 
 
+def _session_with(spark: SparkSession, name: str, value: int) -> SparkSession:
+    """Another session with the settings of ``spark``, but for one."""
+    session = spark.newSession()
+    for key, own in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, own)
+    session.conf.set(name, value)
+    return session
+
+
 def observations_stream(spark: SparkSession, eps_source: str, income_source: str, output: str,
-                        checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
-    """Join the two feeds as they arrive; append each matching pair once to ``output``."""
+                        checkpoint: str, files_per_batch: int | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
+    """Join the two feeds as they arrive; append each matching pair once to ``output``.
+
+    Every micro-batch opens and commits four state stores in each state partition,
+    however few rows they hold.  ``state_partitions`` fits their number to the feeds;
+    by default it is the session's number of shuffle partitions.  The first start
+    on a checkpoint fixes it.
+    """
+    if state_partitions:
+        spark = _session_with(spark, "spark.sql.shuffle.partitions", state_partitions)
     eps = earnings.eps_rows(read_feed_stream(spark, eps_source, feeds.EPS_HISTORY, files_per_batch))
     income = earnings.income_rows(read_feed_stream(spark, income_source, feeds.INCOME_STATEMENT, files_per_batch))
     keyed = F.col(earnings.ENTITY).isNotNull() & F.col(earnings.DATE).isNotNull()

@@ -42,6 +42,19 @@ def test_observation_stream_emits_each_pair_once(spark, tiny_dir, tmp_path):
     assert bag(got) == bag(earnings.observations(eps, income))
 
 
+def test_observation_stream_keeps_its_own_number_of_state_partitions(spark, tiny_dir, tmp_path):
+    eps, income = feeds.eps_history(spark, tiny_dir), feeds.income_statement(spark, tiny_dir)
+    e_src, i_src, out, cp = (str(tmp_path / p) for p in ("e", "i", "out", "cp"))
+    stage(eps, e_src, 1, [0])
+    stage(income, i_src, 1, [0])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = streams.observations_stream(spark, e_src, i_src, out, cp, state_partitions=3)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before != "3"
+    assert bag(spark.read.parquet(out).select(*earnings.OBSERVATION_COLUMNS)) == bag(earnings.observations(eps, income))
+
+
 def test_scenario_stream_answers_each_complete_request_once(spark, tiny_dir, tmp_path):
     model = jobs.fitted_model(spark, tiny_dir)
     panel = jobs.filled_panel(spark, tiny_dir).cache()
