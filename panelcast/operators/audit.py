@@ -15,21 +15,33 @@ from panelcast.operators.panel import entity_scan
 
 FEEDS = ("eps_history", "income_statement")
 MAX_SYMBOL_LENGTH = 20
+# Feed rows that one task groups at a time; nearly all are distinct, so it keeps them in memory.
+ROWS_PER_TASK = 1_000_000
 
 
 def _keyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("act_symbol").isNotNull() & F.col("date").isNotNull())
 
 
+def in_small_parts(feed: DataFrame) -> DataFrame:
+    """The rows dealt out by chance to tasks of a bounded number of rows; small feeds are read in such parts anyway."""
+    parts = feed.count() // ROWS_PER_TASK
+    if parts <= feed.sparkSession.sparkContext.defaultParallelism:
+        return feed
+    return feed.withColumn("__spread", F.rand(1)).repartition(parts, "__spread").drop("__spread")
+
+
 def key_audit(feed: DataFrame, name: str) -> DataFrame:
     """Keys of one feed that occur more than once, with row and version counts.
 
     Versions are distinct rows without ``loaded_at`` (NULL equals NULL and NaN
     equals NaN, as in grouping).  The distinct count is a two-level
     aggregation, so a key repeated millions of times never sits in one task.
+    A task's memory follows the rows it groups first, so large feeds are dealt
+    out in small parts, whatever the size of their files.
     """
     value_cols = [c for c in feed.columns if c not in ("act_symbol", "date", "loaded_at")]
-    keyed = _keyed(feed)
+    keyed = in_small_parts(_keyed(feed))
     per_version = keyed.groupBy("act_symbol", "date", *value_cols).agg(
         F.count(F.lit(1)).alias("__n"), F.min("loaded_at").alias("__lo"), F.max("loaded_at").alias("__hi")
     )

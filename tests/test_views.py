@@ -89,6 +89,17 @@ def test_key_audit_counts_versions_with_nan_equal(spark):
     assert [(r["company_symbol"], r["row_count"], r["version_count"]) for r in got] == [("A", 3, 2)]
 
 
+def test_key_audit_deals_out_large_feeds(spark, monkeypatch):
+    rows = [(f"C{i % 30}", d("2020-03-31"), float(i % 4), None, dt.datetime(2020, 1, 1 + i % 7)) for i in range(200)]
+    feed = spark.createDataFrame(rows, feeds.EPS_HISTORY).coalesce(1)
+    whole = sorted(map(str, audit.key_audit(feed, "eps_history").collect()))
+    assert audit.in_small_parts(feed).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(audit, "ROWS_PER_TASK", 200 // (spark.sparkContext.defaultParallelism + 2))
+    sizes = audit.in_small_parts(feed).rdd.glom().map(len).collect()
+    assert len(sizes) > spark.sparkContext.defaultParallelism and max(sizes) < 100
+    assert sorted(map(str, audit.key_audit(feed, "eps_history").collect())) == whole
+
+
 def test_restatement_log_segmented_equals_plain(spark, odd_dir):
     from tests.helpers import bag, partitions
     eps = feeds.eps_history(spark, odd_dir)
